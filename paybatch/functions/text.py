@@ -58,7 +58,7 @@ def parse_date_rule(raw: Column) -> tuple[Column, Column]:
     ``bad_date``; the date is null whenever a rule fires.
     """
     value = strip_blank(raw)
-    parsed = F.try_to_date(value, F.lit("yyyyMMdd"))
+    parsed = F.try_to_date(value, "yyyyMMdd")
     valid = (value.rlike(r"^[0-9]{8}\z") & parsed.isNotNull()
              & (F.substring(value, 1, 4) != "0000"))
     rule = (F.when(value == "", F.lit("blank_date"))

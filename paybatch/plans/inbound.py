@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paybatch.functions.joins import broadcast_if_small
 from paybatch.operators import reconcile as R
+from paybatch.operators import validation as V
 from paybatch.sources import audit as A
 from paybatch.sources import lots as L
 from paybatch.sources import payloads as P
@@ -69,6 +70,11 @@ class Inbound:
         """Type3 records with file facts, name and lot."""
         return explode_profile(self.profile)
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        """One row per readable file with all issues and totals."""
+        return V.file_summary(self.profile)
+
     @cached_property
     def charsets(self) -> DataFrame:
         return T.decode_charset(self.readable)
@@ -124,9 +130,14 @@ class Inbound:
 
 
 def explode_profile(profile: DataFrame) -> DataFrame:
-    """One row per record of profiled files, with every non-array column carried."""
-    skip = {"recs", "data"}
-    carried = [c for c in profile.columns if c not in skip]
+    """One row per record of profiled files, carrying the scalar file columns.
+
+    Array and binary columns (the records themselves, detail positions, raw
+    bytes) stay behind: repeating them on every record would grow with the
+    square of the file.
+    """
+    carried = [f.name for f in profile.schema.fields
+               if f.dataType.typeName() not in ("array", "binary", "map")]
     exploded = profile.select(*carried, F.posexplode("recs").alias("pos", "line"))
     return exploded.select(
         *carried,

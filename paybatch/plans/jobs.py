@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paybatch.operators import content as C
+from paybatch.operators import fields as FL
 from paybatch.operators import reconcile as R
+from paybatch.operators import structure as S
+from paybatch.operators import validation as V
 from paybatch.plans.inbound import Inbound
 from paybatch.sources import lots as L
 from paybatch.sources import payloads as P
@@ -116,3 +120,81 @@ def diff_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First five deduplicated details of every paired file."""
     return R.preview_records(Inbound(spark, tables_dir).deduped)
+
+
+# -------------------------------------------------------------- structure
+
+def check_record_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the wrong length or of an unknown type."""
+    return S.check_record_shape(Inbound(spark, tables_dir).records)
+
+
+def check_record_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headers, details and trailers out of envelope order."""
+    return S.check_record_order(Inbound(spark, tables_dir).records)
+
+
+def check_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record counts by type and missing-envelope rules per file."""
+    return S.check_envelope(Inbound(spark, tables_dir).profile)
+
+
+def split_sub_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of each header-to-trailer sub-batch."""
+    return S.split_sub_batches(Inbound(spark, tables_dir).records)
+
+
+def check_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates and numbers of headers, details and trailers (generic layout)."""
+    return FL.check_fields(Inbound(spark, tables_dir).records)
+
+
+def check_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detail count and amount sum against the first trailer."""
+    return V.check_control_totals(Inbound(spark, tables_dir).summary)
+
+
+# ---------------------------------------------------------------- content
+
+def validate_generic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content validation of non-MAC files."""
+    return V.validate_generic(Inbound(spark, tables_dir).summary)
+
+
+def validate_mac(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content validation of MAC payment files."""
+    return V.validate_mac(Inbound(spark, tables_dir).summary)
+
+
+def rollup_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status per section and overall status code per file."""
+    return V.rollup_status(Inbound(spark, tables_dir).summary)
+
+
+def collect_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered error and warning messages per file."""
+    return V.collect_issues(Inbound(spark, tables_dir).summary)
+
+
+def check_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocked details of block files and whether they carry the right response."""
+    inbound = Inbound(spark, tables_dir)
+    return C.check_blocks(inbound.profile, inbound.records)
+
+
+def check_irregularities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Irregular details of irregularity files with code, description and severity."""
+    inbound = Inbound(spark, tables_dir)
+    return C.check_irregularities(inbound.profile, inbound.records)
+
+
+def check_regularization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regularisation files against the irregular lines of their lot."""
+    inbound = Inbound(spark, tables_dir)
+    return C.check_regularization(inbound.profile, inbound.records)
+
+
+def check_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellation details against the original ids supplied per file."""
+    inbound = Inbound(spark, tables_dir)
+    return C.check_cancellations(inbound.profile, inbound.records, inbound.table("cancel_refs"))

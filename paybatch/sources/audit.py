@@ -54,7 +54,7 @@ def profile_files(readable_files: DataFrame) -> DataFrame:
         F.when(F.size("types") > 0, F.element_at("types", -1)).alias("last_type"),
         # line numbers of the details in order: detail ordinal k is element k
         F.filter(F.sequence(F.lit(1), F.greatest(F.size("types"), F.lit(1)).cast("int")),
-                 lambda i: F.element_at("types", i) == "200").alias("detail_lines"),
+                 lambda i: F.try_element_at("types", i) == "200").alias("detail_lines"),
     )
 
 
@@ -62,7 +62,7 @@ ENCODING_SEVERITY = {"nul_byte": "C", "no_records": "C", "bom": "W", "non_ascii"
                      "length_not_multiple": "W"}
 
 
-def encoding_rules(profile: DataFrame) -> F.Column:
+def encoding_rules() -> F.Column:
     """Sorted names of the encoding rules that fire for a profiled file."""
     return F.array_sort(compact(
         F.when(F.col("has_nul"), F.lit("nul_byte")),
@@ -77,7 +77,7 @@ def encoding_rules(profile: DataFrame) -> F.Column:
 def audit_encoding(profile: DataFrame) -> DataFrame:
     """Columns: file_id, newline, has_bom, has_nul, n_non_ascii, rules, status."""
     audited = profile.select("file_id", "newline", "has_bom", "has_nul", "n_non_ascii",
-                             encoding_rules(profile).alias("rules"))
+                             encoding_rules().alias("rules"))
     critical = F.arrays_overlap("rules", F.array(F.lit("nul_byte"), F.lit("no_records")))
     status = (F.when(critical, "ERROR").when(F.size("rules") > 0, "WARN").otherwise("OK"))
     return audited.withColumn("status", status)

@@ -1,10 +1,8 @@
 """From bytes to records: encoding audit, sanitising, framing and charsets.
 
-A file is one row, so everything that depends on the order of a file's lines
-is computed here, on the split array, inside the task that read the file.
-The exploded records then carry the file-level facts they need (position of
-the first header and trailer, counts) and no later rule has to shuffle
-records to recover file order.
+A file is one row, so splitting it into records happens on that row, inside
+the task that read the file (see :mod:`paybatch.sources.audit` for the
+per-file profile built on :func:`split_records`).
 """
 
 from __future__ import annotations
@@ -70,57 +68,6 @@ def split_records(text: Column) -> Column:
             .otherwise(F.array().cast("array<string>")))
 
 
-def framed_files(sanitized: DataFrame) -> DataFrame:
-    """One row per sanitised file with its record array and order facts.
-
-    Columns: file_id, recs, n_records, first_header, first_trailer,
-    n_headers, n_details, n_trailers, last_type (positions are 1-based line
-    numbers, 0 when absent).
-    """
-    framed = sanitized.select("file_id", split_records(F.col("text")).alias("recs"))
-    types = F.transform("recs", lambda r: F.substring(r, 1, 3))
-    framed = framed.select("file_id", "recs", types.alias("types"))
-    return framed.select(
-        "file_id", "recs",
-        F.size("recs").cast("long").alias("n_records"),
-        F.array_position("types", "100").alias("first_header"),
-        F.array_position("types", "300").alias("first_trailer"),
-        F.size(F.filter("types", lambda t: t == "100")).cast("long").alias("n_headers"),
-        F.size(F.filter("types", lambda t: t == "200")).cast("long").alias("n_details"),
-        F.size(F.filter("types", lambda t: t == "300")).cast("long").alias("n_trailers"),
-        F.when(F.size("types") > 0, F.element_at("types", -1)).alias("last_type"),
-        # line numbers of the details, for ordinal-based rules
-        F.filter(F.sequence(F.lit(1), F.greatest(F.size("types"), F.lit(1))),
-                 lambda i: F.element_at("types", i) == "200").alias("detail_lines"),
-    )
-
-
-FACT_COLUMNS = ("n_records", "first_header", "first_trailer", "n_headers", "n_details",
-                "n_trailers", "last_type", "detail_lines")
-
-
-def explode_records(framed: DataFrame, outer: bool = False) -> DataFrame:
-    """One row per record: file_id, line_no, line, rec_type and the file facts.
-
-    With ``outer`` a file without records keeps one row whose line is null,
-    so per-file aggregates still see it.
-    """
-    explode = F.posexplode_outer if outer else F.posexplode
-    exploded = framed.select("file_id", *FACT_COLUMNS, explode("recs").alias("pos", "line"))
-    return exploded.select(
-        "file_id",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        "line",
-        F.substring("line", 1, 3).alias("rec_type"),
-        *FACT_COLUMNS,
-    )
-
-
-def frame_records(sanitized: DataFrame) -> DataFrame:
-    """Numbered records of every sanitised file: file_id, line_no, line, rec_type."""
-    return explode_records(framed_files(sanitized)).select("file_id", "line_no", "line", "rec_type")
-
-
 # ------------------------------------------------------------------ charsets
 
 def _cp500_translation() -> tuple[str, str]:
