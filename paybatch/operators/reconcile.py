@@ -136,14 +136,16 @@ def benefit_fields(records: DataFrame) -> DataFrame:
 def reconcile_by_benefit(role_records: DataFrame) -> DataFrame:
     """Every MAC detail against the last CON detail with its benefit number.
 
-    Input: type3 records of paired files with lot_id and role.  Output:
-    lot_id, line_no, nb, matched, occurrence, plus the MAC line.
+    Input: type3 records of paired files with lot_id, role and detail_ord.
+    Output: lot_id, line_no, nb, matched, occurrence, plus the MAC detail's
+    ordinal and line.
     """
     details = benefit_fields(role_records)
     con_last = (details.filter(F.col("role") == "con")
                 .groupBy("lot_id", "nb")
                 .agg(F.max_by(F.struct("cpf", "conta"), F.col("line_no")).alias("con")))
-    mac = details.filter(F.col("role") == "mac").select("lot_id", "line_no", "nb", "cpf", "conta", "line")
+    mac = details.filter(F.col("role") == "mac").select(
+        "lot_id", "line_no", "detail_ord", "nb", "cpf", "conta", "line")
     joined = mac.join(con_last, ["lot_id", "nb"], "left")
     zeros_cpf, zeros_conta = "0" * 11, "0" * 10
     cpf_differs = F.col("cpf") != F.col("con.cpf")
@@ -153,7 +155,7 @@ def reconcile_by_benefit(role_records: DataFrame) -> DataFrame:
                   .when(cpf_differs & ((F.col("conta") != zeros_conta)
                                        | (F.col("con.conta") != zeros_conta)), F.lit("17")))
     return joined.select("lot_id", "line_no", "nb", F.col("con").isNotNull().alias("matched"),
-                         occurrence.cast("string").alias("occurrence"), "line")
+                         occurrence.cast("string").alias("occurrence"), "detail_ord", "line")
 
 
 def missing_by_benefit_key(role_records: DataFrame) -> DataFrame:

@@ -94,11 +94,22 @@ class Inbound:
         """Readable paired files tagged with role; a file may hold both roles."""
         return self.readable.drop("lot_id").join(self.roles, "file_id")
 
+    @cached_property
+    def paired_profile(self) -> DataFrame:
+        """Profiles of paired files tagged with lot_id and role."""
+        return self.profile.drop("lot_id").join(self.roles, "file_id")
+
     @cached_property
     def paired_records(self) -> DataFrame:
-        """Type3 records of paired files with lot_id and role."""
-        tagged = self.profile.drop("lot_id").join(self.roles, "file_id")
-        return explode_profile(tagged)
+        """Type3 detail records of paired files with lot_id, role and detail_ord."""
+        return explode_details(self.paired_profile)
+
+    @cached_property
+    def mac_headers(self) -> DataFrame:
+        """lot_id and the first '100' record of each pair's MAC file."""
+        mac = self.paired_profile.filter(F.col("role") == "mac")
+        return mac.select("lot_id", F.when(F.col("first_header") > 0,
+                                           F.element_at("recs", F.col("first_header").cast("int"))).alias("header"))
 
     # --------------------------------------------------------- reconcile
     @cached_property
@@ -145,3 +156,22 @@ def explode_profile(profile: DataFrame) -> DataFrame:
         "line",
         F.substring("line", 1, 3).alias("rec_type"),
     )
+
+
+def explode_details(profile: DataFrame) -> DataFrame:
+    """One row per type3 detail ('200' record) of profiled files.
+
+    Explodes the detail positions, so each row knows its ordinal among the
+    file's details (``detail_ord``) without a window over the file.
+    """
+    carried = [f.name for f in profile.schema.fields
+               if f.dataType.typeName() not in ("array", "binary", "map")]
+    details = F.transform("detail_lines", lambda i: F.struct(
+        i.cast("long").alias("line_no"), F.element_at("recs", i).alias("line")))
+    exploded = profile.select(*carried, F.posexplode(details).alias("pos", "d"))
+    return exploded.select(
+        *carried,
+        (F.col("pos") + 1).cast("long").alias("detail_ord"),
+        "d.line_no", "d.line",
+        F.lit("200").alias("rec_type"),
+    )

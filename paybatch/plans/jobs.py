@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paybatch.operators import content as C
 from paybatch.operators import fields as FL
 from paybatch.operators import reconcile as R
+from paybatch.operators import returns as RT
 from paybatch.operators import structure as S
 from paybatch.operators import validation as V
 from paybatch.plans.inbound import Inbound
@@ -102,7 +103,7 @@ def reconcile_by_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_by_benefit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every MAC detail against the last CON detail with the same benefit number."""
-    return Inbound(spark, tables_dir).by_benefit.drop("line")
+    return Inbound(spark, tables_dir).by_benefit.drop("line", "detail_ord")
 
 
 def missing_counterparts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,3 +199,33 @@ def check_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cancellation details against the original ids supplied per file."""
     inbound = Inbound(spark, tables_dir)
     return C.check_cancellations(inbound.profile, inbound.records, inbound.table("cancel_refs"))
+
+
+# ---------------------------------------------------------- return files
+
+def mirror_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mirror return lines of every pair, benefit-key codes stamped in 112-113."""
+    inbound = Inbound(spark, tables_dir)
+    return RT.mirror_return(inbound.pairs, inbound.by_benefit, inbound.mac_headers)
+
+
+def exception_return(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Exception return lines of every pair: only '16' and '17' lot-key rows."""
+    inbound = Inbound(spark, tables_dir)
+    return RT.exception_return(inbound.pairs, inbound.by_lot, run_date)
+
+
+def exceptions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'16' and '17' lot-key discrepancies as CSV rows."""
+    return RT.exceptions_csv(Inbound(spark, tables_dir).by_lot).drop("ord")
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair: inputs, deduplicated record counts, details written, totals, codes."""
+    inbound = Inbound(spark, tables_dir)
+    return RT.run_summary(inbound.pairs, inbound.listing, inbound.deduped, inbound.by_lot)
+
+
+def write_simple_returns(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Simple return lines built from requested (benefit number, amount) rows."""
+    return RT.simple_return(Inbound(spark, tables_dir).table("return_requests"), run_date)
