@@ -146,7 +146,7 @@ def with_flagged_lines(profile: DataFrame, flag_ordinals: Sequence[int] = FLAG_O
 
 PER_FILE_FACTS = ("lot_id", "name", "newline", "has_bom", "has_nul", "n_non_ascii", "n_body_bytes",
                   "n_records", "first_header", "first_trailer", "n_headers", "n_details",
-                  "n_trailers", "last_type", "flagged_lines", "blocked_lines")
+                  "n_trailers", "last_type", "header_rec", "flagged_lines", "blocked_lines")
 
 
 def file_summary(profile: DataFrame, expected_details: int = EXPECTED_DETAILS,

@@ -45,8 +45,8 @@ class Inbound:
 
     @cached_property
     def expanded(self) -> DataFrame:
-        """ZIP-expanded bytes, carrying lot and name."""
-        return P.expand_zip_payloads(self.payloads, carry=("lot_id", "name"))
+        """ZIP-expanded bytes, carrying lot, name and modification time."""
+        return P.expand_zip_payloads(self.payloads, carry=("lot_id", "name", "mtime"))
 
     @cached_property
     def readable(self) -> DataFrame:

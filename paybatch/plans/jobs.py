@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paybatch.operators import analytics as AN
 from paybatch.operators import content as C
 from paybatch.operators import fields as FL
 from paybatch.operators import reconcile as R
+from paybatch.operators import reports as RP
 from paybatch.operators import returns as RT
 from paybatch.operators import structure as S
 from paybatch.operators import validation as V
 from paybatch.plans.inbound import Inbound
+from paybatch.sources import audit as A
 from paybatch.sources import lots as L
 from paybatch.sources import payloads as P
 from paybatch.sources import text as T
@@ -229,3 +232,110 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_simple_returns(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Simple return lines built from requested (benefit number, amount) rows."""
     return RT.simple_return(Inbound(spark, tables_dir).table("return_requests"), run_date)
+
+
+# --------------------------------------------------------- stored reports
+
+def diagnosis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readiness verdict and tagged messages of every stored JSON report."""
+    return RP.diagnosis_report(Inbound(spark, tables_dir).table("report_files"))
+
+
+def rollup_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per input stem: worst status ever and sorted artefact lists."""
+    return RP.rollup_history(Inbound(spark, tables_dir).table("report_files"))
+
+
+def latest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest stored JSON report of every inbound file."""
+    inbound = Inbound(spark, tables_dir)
+    return RP.latest_report(inbound.listing, inbound.table("report_files"))
+
+
+def return_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrence codes and detail lines of every inbound return file."""
+    return RP.return_stats(Inbound(spark, tables_dir).profile)
+
+
+# -------------------------------------------------------------- analytics
+
+def discrepancies_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts and amounts of lot-key discrepancy codes."""
+    inbound = Inbound(spark, tables_dir)
+    return AN.discrepancies_by_month(inbound.pairs, inbound.listing, inbound.by_lot)
+
+
+def repeat_discrepancy_benefits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benefit numbers flagged '16' or '17' in two or more lots."""
+    return AN.repeat_discrepancy_benefits(Inbound(spark, tables_dir).by_lot)
+
+
+def duplicate_payload_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files delivered more than once with identical bytes."""
+    return AN.duplicate_payload_copies(Inbound(spark, tables_dir).payloads)
+
+
+def rule_frequency_by_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Structure and encoding issues by rule in every lot."""
+    return AN.rule_frequency_by_lot(Inbound(spark, tables_dir).profile)
+
+
+def control_total_failures_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sending company, files failing their trailer count or total."""
+    return AN.control_total_failures_by_company(Inbound(spark, tables_dir).summary)
+
+
+def reconciler_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAC details on which the two reconcilers assign different codes."""
+    inbound = Inbound(spark, tables_dir)
+    return AN.reconciler_disagreement(inbound.by_benefit, inbound.by_lot)
+
+
+def lot_discrepancy_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair, the share of deduplicated MAC keys carrying a discrepancy code."""
+    inbound = Inbound(spark, tables_dir)
+    return AN.lot_discrepancy_rates(inbound.pairs, inbound.deduped, inbound.by_lot)
+
+
+def unpaired_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lots that cannot be reconciled because a MAC or CON file is missing."""
+    inbound = Inbound(spark, tables_dir)
+    discovered = L.discover_lots(inbound.table("lots"), inbound.listing)
+    return AN.unpaired_lots(discovered, inbound.listing, inbound.pairs)
+
+
+def encoding_profile_by_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lot: zipped, unreadable, BOM, newline styles, NUL and EBCDIC files."""
+    inbound = Inbound(spark, tables_dir)
+    flags = inbound.payloads.select("lot_id", F.col("content").isNull().alias("unreadable"),
+                                    P.is_zip(F.col("content")).alias("is_zip"))
+    files = A.profile_files(T.with_charset(inbound.readable)).select(
+        "lot_id", "newline", "has_bom", "has_nul", "charset")
+    return AN.encoding_profile_by_lot(flags, files)
+
+
+def ledger_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest outcome and number of runs of every lot in the ledger."""
+    return AN.ledger_latest_status(Inbound(spark, tables_dir).table("lot_ledger"))
+
+
+def benefit_account_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benefit numbers paid to different accounts in different MAC files."""
+    inbound = Inbound(spark, tables_dir)
+    macs = inbound.pairs.select(F.col("mac_file_id").alias("file_id"))
+    return AN.benefit_account_conflicts(inbound.deduped.join(macs, "file_id", "left_semi"))
+
+
+def approx_distinct_benefits_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct benefit numbers paid per month over paired MAC files."""
+    inbound = Inbound(spark, tables_dir)
+    macs = inbound.pairs.select(F.col("mac_file_id").alias("file_id"))
+    details = inbound.paired_details.join(macs, "file_id", "left_semi")
+    return AN.approx_distinct_benefits_by_month(details)
+
+
+def amount_quantiles_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of detail amounts per kind of file."""
+    inbound = Inbound(spark, tables_dir)
+    details = inbound.records.filter(F.col("rec_type") == "200")
+    return AN.amount_quantiles_by_kind(FL.with_field_checks(details))

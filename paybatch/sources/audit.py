@@ -52,6 +52,8 @@ def profile_files(readable_files: DataFrame) -> DataFrame:
         F.size(F.filter("types", lambda t: t == "200")).cast("long").alias("n_details"),
         F.size(F.filter("types", lambda t: t == "300")).cast("long").alias("n_trailers"),
         F.when(F.size("types") > 0, F.element_at("types", -1)).alias("last_type"),
+        F.when(F.array_position("types", "100") > 0,
+               F.element_at("recs", F.array_position("types", "100").cast("int"))).alias("header_rec"),
         # line numbers of the details in order: detail ordinal k is element k
         F.filter(F.sequence(F.lit(1), F.greatest(F.size("types"), F.lit(1)).cast("int")),
                  lambda i: F.try_element_at("types", i) == "200").alias("detail_lines"),
