@@ -93,7 +93,7 @@ def rule_frequency_by_lot(profile: DataFrame) -> DataFrame:
 def control_total_failures_by_company(summary: DataFrame) -> DataFrame:
     """Columns: company, n_files, n_count_mismatch, n_sum_mismatch, abs_diff."""
     rows = summary.filter(F.col("n_records") > 0).select(
-        F.substring("header_rec", 18, 10).alias("company"), "count_mismatch", "sum_mismatch",
+        "company", "count_mismatch", "sum_mismatch",
         F.when(F.col("trailer_sum").isNotNull(),
                F.abs(F.col("trailer_sum") - F.col("detail_sum"))).alias("diff"))
     return rows.groupBy("company").agg(

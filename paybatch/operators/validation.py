@@ -133,20 +133,23 @@ _ISSUE_ARRAY = "array<struct<section:string,rule:string,severity:string,line_no:
 
 
 def with_flagged_lines(profile: DataFrame, flag_ordinals: Sequence[int] = FLAG_ORDINALS) -> DataFrame:
-    """Adds flagged_lines (line numbers of flagged detail ordinals) and
-    blocked_lines (details with 'BLQ' in 36-38), both ascending."""
+    """Adds flagged_lines: line numbers of the flagged detail ordinals, ascending.
+
+    The list has at most ``len(flag_ordinals)`` entries, so it is cheap to
+    repeat on every record of the file.
+    """
     flagged = F.array_sort(F.filter(
         F.array(*[F.try_element_at("detail_lines", F.lit(k)) for k in flag_ordinals]),
         lambda x: x.isNotNull()))
-    blocked = F.filter("detail_lines",
-                       lambda i: F.substring(F.element_at("recs", i), 36, 3) == "BLQ")
     return profile.withColumn("flagged_lines", flagged.cast("array<bigint>")).withColumn(
-        "blocked_lines", blocked.cast("array<bigint>"))
+        "company", F.substring("header_rec", 18, 10))
 
 
+# Per-file values repeated on each record: scalars and the short flagged list
+# only.  Arrays that grow with the file never ride along with its records.
 PER_FILE_FACTS = ("lot_id", "name", "newline", "has_bom", "has_nul", "n_non_ascii", "n_body_bytes",
                   "n_records", "first_header", "first_trailer", "n_headers", "n_details",
-                  "n_trailers", "last_type", "header_rec", "flagged_lines", "blocked_lines")
+                  "n_trailers", "last_type", "company", "flagged_lines")
 
 
 def file_summary(profile: DataFrame, expected_details: int = EXPECTED_DETAILS,
@@ -174,6 +177,8 @@ def file_summary(profile: DataFrame, expected_details: int = EXPECTED_DETAILS,
         F.sum(F.when(is_d, F.coalesce("cents", F.lit(0).cast("decimal(38,0)")))).alias("detail_sum"),
         F.max(F.when(first_t, F.col("n"))).alias("trailer_count"),
         F.max(F.when(first_t, F.col("cents"))).alias("trailer_sum"),
+        F.array_sort(F.collect_list(F.when(is_d & (F.substring("line", 36, 3) == "BLQ"),
+                                           F.col("line_no")))).alias("blocked_lines"),
     )
     agg = agg.select(
         "*",

@@ -26,9 +26,12 @@ from paybatch.sources.tables import read_table
 class Inbound:
     """Derived tables of one inbound area (a folder of Parquet tables)."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, pairs: DataFrame | None = None):
+        """``pairs`` (lot_id, mac_file_id, con_file_id) replaces the name-based
+        pairing, e.g. roles chosen among a lot's two files or by the intake stream."""
         self.spark = spark
         self.tables_dir = tables_dir
+        self._pairs = pairs
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -79,9 +82,18 @@ class Inbound:
     def charsets(self) -> DataFrame:
         return T.decode_charset(self.readable)
 
+    @cached_property
+    def charset_details(self) -> DataFrame:
+        """file_id and n_details: type1 details under each file's chosen charset."""
+        return self.charsets.select(
+            "file_id", F.when(F.col("charset") == "cp500", F.col("n_cp500"))
+            .otherwise(F.col("n_latin1")).alias("n_details"))
+
     # -------------------------------------------------------------- lots
     @cached_property
     def pairs(self) -> DataFrame:
+        if self._pairs is not None:
+            return self._pairs
         return L.pair_files(self.listing)
 
     @cached_property

@@ -14,10 +14,13 @@ from paybatch.operators import analytics as AN
 from paybatch.operators import content as C
 from paybatch.operators import fields as FL
 from paybatch.operators import reconcile as R
+from paybatch.operators import repair as RP2
 from paybatch.operators import reports as RP
 from paybatch.operators import returns as RT
 from paybatch.operators import structure as S
 from paybatch.operators import validation as V
+from paybatch.plans import batch as B
+from paybatch.plans import validate as VL
 from paybatch.plans.inbound import Inbound
 from paybatch.sources import audit as A
 from paybatch.sources import lots as L
@@ -73,11 +76,7 @@ def pair_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAC and CON roles in lots holding exactly two visible files."""
     inbound = Inbound(spark, tables_dir)
-    counts = T.with_charset(inbound.readable).select(
-        "file_id",
-        F.when(F.col("charset") == "cp500", F.col("n_cp500"))
-        .otherwise(F.col("n_latin1")).alias("n_details"))
-    return L.assign_roles(inbound.listing, counts)
+    return L.assign_roles(inbound.listing, inbound.charset_details)
 
 
 def gate_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,3 +338,48 @@ def amount_quantiles_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     inbound = Inbound(spark, tables_dir)
     details = inbound.records.filter(F.col("rec_type") == "200")
     return AN.amount_quantiles_by_kind(FL.with_field_checks(details))
+
+
+# ----------------------------------------------------------------- repair
+
+def repair_batches(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Every sub-batch rebuilt with a header, its details and a recomputed trailer."""
+    return RP2.repair_batches(Inbound(spark, tables_dir).records, run_date)
+
+
+def repair_until_stable(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Re-applies the repair to repaired batches until they stop changing."""
+    return RP2.repair_until_stable(RP2.repair_batches(Inbound(spark, tables_dir).records, run_date),
+                                   run_date)
+
+
+# ------------------------------------------------------------ composites
+
+def validate_inbound_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every inbound file validated end to end: sections, status and counts."""
+    return VL.validated_files(Inbound(spark, tables_dir)).select(
+        "file_id", "estrutura", "encoding", "conteudo", "status_code", "n_errors", "n_warnings",
+        "detalhes")
+
+
+def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON and text report of every readable inbound file."""
+    inbound = Inbound(spark, tables_dir)
+    return VL.validation_reports(VL.validated_files(inbound),
+                                 inbound.profile.select("file_id", "codepoints"))
+
+
+def finalize_pair_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lot-key reconciliation summary of every lot holding exactly a MAC and a CON."""
+    base = Inbound(spark, tables_dir)
+    return B.finalize_pair_returns(Inbound(spark, tables_dir, pairs=B.two_file_pairs(base)))
+
+
+def repair_and_revalidate(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Each lot's earlier return file repaired, with status before and after."""
+    return B.repair_and_revalidate(Inbound(spark, tables_dir), run_date)
+
+
+def run_lot_batch(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """One outcome per lot: pair, validate, repair the mirror return, revalidate."""
+    return B.run_lot_batch(Inbound(spark, tables_dir), run_date)

@@ -40,11 +40,16 @@ def profile_files(readable_files: DataFrame) -> DataFrame:
         .alias("n_non_ascii"),
         F.length("body").cast("long").alias("n_body_bytes"),
         split_records(F.regexp_replace("body", NON_ASCII, "?")).alias("recs"),
+        F.when(F.col("body").rlike(NON_ASCII),
+               F.transform(F.regexp_extract_all("body", F.lit(f"({NON_ASCII})"), 1),
+                           lambda ch: F.ascii(ch)))
+        .otherwise(F.array().cast("array<int>")).alias("codepoints"),
     )
     types = F.transform("recs", lambda r: F.substring(r, 1, 3))
     step3 = step2.select("*", types.alias("types"))
     return step3.select(
         *carried, "newline", "has_bom", "has_nul", "n_non_ascii", "n_body_bytes", "recs",
+        "codepoints",
         F.size("recs").cast("long").alias("n_records"),
         F.array_position("types", "100").alias("first_header"),
         F.array_position("types", "300").alias("first_trailer"),
