@@ -26,12 +26,16 @@ from paybatch.sources.tables import read_table
 class Inbound:
     """Derived tables of one inbound area (a folder of Parquet tables)."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, pairs: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, pairs: DataFrame | None = None,
+                 only_files: DataFrame | None = None):
         """``pairs`` (lot_id, mac_file_id, con_file_id) replaces the name-based
-        pairing, e.g. roles chosen among a lot's two files or by the intake stream."""
+        pairing, e.g. roles chosen among a lot's two files or by the intake
+        stream.  ``only_files`` (file_id) limits which files have their
+        contents read; the listing and pairing still see every file."""
         self.spark = spark
         self.tables_dir = tables_dir
         self._pairs = pairs
+        self._only_files = only_files
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -46,10 +50,18 @@ class Inbound:
         """Files without contents."""
         return self.payloads.select("file_id", "lot_id", "path", "name", "size_bytes", "mtime")
 
+    @cached_property
+    def content_payloads(self) -> DataFrame:
+        """Payload rows whose contents are read (all, unless limited)."""
+        if self._only_files is None:
+            return self.payloads
+        ids = broadcast_if_small(self._only_files.select("file_id").distinct())
+        return self.payloads.join(ids, "file_id", "left_semi")
+
     @cached_property
     def expanded(self) -> DataFrame:
         """ZIP-expanded bytes, carrying lot, name and modification time."""
-        return P.expand_zip_payloads(self.payloads, carry=("lot_id", "name", "mtime"))
+        return P.expand_zip_payloads(self.content_payloads, carry=("lot_id", "name", "mtime"))
 
     @cached_property
     def readable(self) -> DataFrame:

@@ -23,6 +23,7 @@ from paybatch.plans import batch as B
 from paybatch.plans import validate as VL
 from paybatch.plans.inbound import Inbound
 from paybatch.sources import audit as A
+from paybatch.streaming import intake as ST
 from paybatch.sources import lots as L
 from paybatch.sources import payloads as P
 from paybatch.sources import text as T
@@ -383,3 +384,49 @@ def repair_and_revalidate(spark: SparkSession, tables_dir: str, run_date: str |
 def run_lot_batch(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """One outcome per lot: pair, validate, repair the mirror return, revalidate."""
     return B.run_lot_batch(Inbound(spark, tables_dir), run_date)
+
+
+# -------------------------------------------------------------- streaming
+# Each of these runs its stream once over the notifications available now,
+# in a fresh folder under the checkpoint folder, and returns the final table.
+
+def dedupe_file_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated watcher notifications collapsed into one row per event."""
+    out = ST.fresh_run_dir(spark, "dedupe")
+    ST.dedupe_events_stream(spark, tables_dir, out)
+    return ST.dedupe_file_events(spark, out)
+
+
+def daily_intake_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arriving files and bytes per lot and day, late notifications included."""
+    out = ST.fresh_run_dir(spark, "intake")
+    ST.created_files_stream(spark, tables_dir, out)
+    return ST.daily_intake_counts(spark, out, Inbound(spark, tables_dir).listing)
+
+
+def stream_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file validated once, at its first notification."""
+    out = ST.fresh_run_dir(spark, "validation")
+    ST.file_validation_stream(spark, tables_dir, out)
+    return ST.stream_file_validation(spark, out)
+
+
+def watch_inbound_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lots processed by the intake stream, once their admitted pair arrived."""
+    out = ST.fresh_run_dir(spark, "watch")
+    ST.watch_lots_stream(spark, tables_dir, out)
+    return ST.watch_inbound_lots(spark, out)
+
+
+def late_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that reached a lot after the intake stream had finished it."""
+    done = watch_inbound_lots(spark, tables_dir)
+    return ST.late_file_arrivals(Inbound(spark, tables_dir).table("file_events"), done)
+
+
+def stream_pair_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lot-key reconciliation of every pair the intake stream completed."""
+    done = watch_inbound_lots(spark, tables_dir)
+    files = done.select(F.col("mac_file_id").alias("file_id")).unionByName(
+        done.select(F.col("con_file_id").alias("file_id")))
+    return Inbound(spark, tables_dir, pairs=ST.done_pairs(done), only_files=files).by_lot
