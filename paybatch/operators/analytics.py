@@ -209,3 +209,24 @@ def amount_quantiles_by_kind(checked_details: DataFrame) -> DataFrame:
     return values.groupBy("kind").agg(q.alias("q"), F.count("*").alias("n_values")).select(
         "kind", *[F.col("q")[i].cast("decimal(38,0)").alias(n) for i, n in enumerate(("p50", "p90", "p99"))],
         "n_values")
+
+
+# Reference SQL (DuckDB, tables as views by name).
+LEDGER_LATEST_STATUS_SQL = """
+SELECT lot_id, ts, mac, con, status, n_runs FROM (
+  SELECT *, count(*) OVER (PARTITION BY lot_id) AS n_runs,
+         row_number() OVER (PARTITION BY lot_id ORDER BY ts DESC,
+             CASE status WHEN 'ERROR' THEN 2 WHEN 'WARN' THEN 1 ELSE 0 END DESC,
+             mac DESC, con DESC) AS rn
+  FROM lot_ledger)
+WHERE rn = 1
+"""
+
+DUPLICATE_PAYLOAD_COPIES_SQL = """
+SELECT file_id, first_file_id, n_copies FROM (
+  SELECT file_id,
+         min(file_id) OVER (PARTITION BY content) AS first_file_id,
+         count(*) OVER (PARTITION BY content) AS n_copies
+  FROM payloads WHERE content IS NOT NULL AND octet_length(content) > 0)
+WHERE n_copies >= 2
+"""

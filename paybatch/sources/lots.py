@@ -168,3 +168,41 @@ def gate_intake(pairs: DataFrame, listing: DataFrame, audit_status: DataFrame,
               .when(broken, F.lit("encoding_error")))
     return joined.select("lot_id", "mac_file_id", "con_file_id",
                          reason.isNull().alias("admitted"), reason.alias("reason"))
+
+
+# Reference SQL (DuckDB, tables as views by name) for discover_lots and
+# pair_files.  The inbound root is the lot folder that is the parent of others.
+DISCOVER_LOTS_SQL = r"""
+WITH data AS (
+  SELECT lot_id, count(*) AS n FROM payloads
+  WHERE lower(regexp_extract(name, '^.+(\.[^.]+)$', 1)) IN ('.zip', '.txt', '.d')
+  GROUP BY lot_id),
+roots AS (
+  SELECT DISTINCT p.lot_id FROM lots p JOIN lots c
+    ON regexp_extract(c.lot_path, '^(.*)/[^/]*$', 1) = p.lot_path)
+SELECT l.lot_id, l.lot_path, CAST(coalesce(d.n, 0) AS BIGINT) AS n_data_files,
+       r.lot_id IS NOT NULL AS is_root
+FROM lots l LEFT JOIN data d ON d.lot_id = l.lot_id LEFT JOIN roots r ON r.lot_id = l.lot_id
+WHERE r.lot_id IS NULL OR coalesce(d.n, 0) > 0
+"""
+
+PAIR_FILES_SQL = r"""
+WITH cand AS (
+  SELECT lot_id, file_id, name, upper(name) AS u FROM payloads
+  WHERE lower(regexp_extract(name, '^.+(\.[^.]+)$', 1)) IN ('.zip', '.txt', '.d')),
+macs AS (SELECT * FROM cand WHERE contains(u, 'MAC')),
+cons AS (SELECT * FROM cand WHERE contains(u, 'CON')),
+exact AS (
+  SELECT lot_id, mac_file_id, con_file_id FROM (
+    SELECT m.lot_id, m.file_id AS mac_file_id, c.file_id AS con_file_id,
+           row_number() OVER (PARTITION BY m.lot_id ORDER BY m.name, c.name) AS rn
+    FROM macs m JOIN cons c ON m.lot_id = c.lot_id AND replace(m.u, 'MAC', 'CON') = c.u)
+  WHERE rn = 1),
+first_mac AS (SELECT lot_id, arg_min(file_id, name) AS mac_file_id FROM macs GROUP BY lot_id),
+first_con AS (SELECT lot_id, arg_min(file_id, name) AS con_file_id FROM cons GROUP BY lot_id)
+SELECT lot_id, mac_file_id, con_file_id, 'exact' AS match_kind FROM exact
+UNION ALL
+SELECT m.lot_id, m.mac_file_id, c.con_file_id, 'fallback' AS match_kind
+FROM first_mac m JOIN first_con c ON m.lot_id = c.lot_id
+WHERE m.lot_id NOT IN (SELECT lot_id FROM exact)
+"""

@@ -104,3 +104,14 @@ def expand_zip_payloads(payloads: DataFrame, carry: tuple[str, ...] = ()) -> Dat
 def readable(expanded: DataFrame) -> DataFrame:
     """Files whose expansion gave bytes to read (no error)."""
     return expanded.filter(F.col("error").isNull()).drop("error", "member")
+
+
+# Reference SQL (DuckDB, tables as views by name) for scan_payloads.
+SCAN_PAYLOADS_SQL = """
+SELECT file_id, lot_id, path, name,
+       CAST(octet_length(content) AS BIGINT) AS n_bytes,
+       CASE WHEN content IS NULL THEN NULL
+            ELSE substr(hex(content), 1, 8) = '504B0304' END AS is_zip,
+       CASE WHEN content IS NULL THEN read_error END AS error
+FROM payloads
+"""
