@@ -26,6 +26,21 @@ def is_zip(content: Column) -> Column:
     return F.hex(F.substring(content, 1, 4)) == F.lit(ZIP_MAGIC_HEX)
 
 
+def spread_rows(rows: DataFrame, factor: int = 2) -> DataFrame:
+    """Redistribute file rows when the scan gives fewer tasks than cores.
+
+    A file is one row and all of its decoding happens in the task holding
+    that row.  A table stored as a few large row groups would otherwise put
+    every file of a run into one or two tasks.  When the input already has
+    at least as many partitions as the cluster has cores (the normal case for
+    a large table), rows stay where they are and nothing is shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores * factor)
+
+
 def scan_payloads(payloads: DataFrame) -> DataFrame:
     """Every listed file with its provenance; unreadable files keep their row."""
     return payloads.select(
@@ -84,7 +99,7 @@ def expand_zip_payloads(payloads: DataFrame, carry: tuple[str, ...] = ()) -> Dat
     columns of ``payloads`` passed through unchanged (so later steps need no
     join back to the listing).
     """
-    rows = payloads.select("file_id", "content", *carry)
+    rows = spread_rows(payloads.select("file_id", "content", *carry))
     zipped = rows.filter(is_zip(F.col("content")))
     plain = rows.filter(~F.coalesce(is_zip(F.col("content")), F.lit(False))).select(
         "file_id",
