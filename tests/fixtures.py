@@ -53,6 +53,11 @@ def zip_bytes(members: list[tuple[str, bytes]]) -> bytes:
     return buf.getvalue()
 
 
+def _to_parquet(frame: pd.DataFrame, path: str) -> None:
+    """Write with microsecond timestamps, the unit Spark reads."""
+    frame.to_parquet(path, index=False, coerce_timestamps="us", allow_truncated_timestamps=True)
+
+
 def write_tables(folder: str, files: list[tuple[int, int, str, bytes | None]],
                  lots: list[tuple[int, str]] | None = None, **tables: pd.DataFrame) -> str:
     """Write a payloads table (file_id, lot_id, name, content) and friends under ``folder``."""
@@ -71,10 +76,9 @@ def write_tables(folder: str, files: list[tuple[int, int, str, bytes | None]],
         "read_error": [("unreadable" if f[3] is None else None) for f in files],
     })
     payloads["size_bytes"] = payloads["size_bytes"].astype("Int64")
-    payloads.to_parquet(os.path.join(folder, "payloads.parquet"), index=False)
-    pd.DataFrame({"lot_id": [lot for lot, _ in lots], "lot_path": [p for _, p in lots],
-                  "created_ts": [ts] * len(lots)}).to_parquet(
-        os.path.join(folder, "lots.parquet"), index=False)
+    _to_parquet(payloads, os.path.join(folder, "payloads.parquet"))
+    _to_parquet(pd.DataFrame({"lot_id": [lot for lot, _ in lots], "lot_path": [p for _, p in lots],
+                              "created_ts": [ts] * len(lots)}), os.path.join(folder, "lots.parquet"))
     for name, frame in tables.items():
-        frame.to_parquet(os.path.join(folder, f"{name}.parquet"), index=False)
+        _to_parquet(frame, os.path.join(folder, f"{name}.parquet"))
     return folder
