@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 # Settings a job needs regardless of cluster size.  Partition counts are left
 # to the cluster (and to AQE, which coalesces small shuffles at runtime).
 _DEFAULTS = {
@@ -56,3 +59,28 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return base.rstrip("/") + "/" + name
     path = os.path.join(base, name)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Jobs that run Python on executors (archive expansion) pickle functions
+    of this package by reference.  A cluster job submitted with
+    ``--py-files`` already has it; an interactive session does not, so the
+    package is zipped once per SparkContext and added with ``addPyFile``,
+    which Spark's file server hands to every executor.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="paybatch-pyfiles-"), "paybatch.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("paybatch", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paybatch.session import ship_package
+
 ZIP_MAGIC_HEX = "504B0304"  # local file header signature 'PK\x03\x04'
 
 EXPANDED_SCHEMA = "file_id long, from_zip boolean, member string, data binary, error string"
@@ -99,6 +101,7 @@ def expand_zip_payloads(payloads: DataFrame, carry: tuple[str, ...] = ()) -> Dat
     columns of ``payloads`` passed through unchanged (so later steps need no
     join back to the listing).
     """
+    ship_package(payloads.sparkSession)
     rows = spread_rows(payloads.select("file_id", "content", *carry))
     zipped = rows.filter(is_zip(F.col("content")))
     plain = rows.filter(~F.coalesce(is_zip(F.col("content")), F.lit(False))).select(
