@@ -113,13 +113,16 @@ def reconciler_disagreement(by_benefit: DataFrame, by_lot: DataFrame) -> DataFra
         "lot_id", "line_no", "lote", "nb", "benefit_code", "lot_code")
 
 
-def lot_discrepancy_rates(pairs: DataFrame, deduped: DataFrame, by_lot: DataFrame) -> DataFrame:
-    """Columns: lot_id, records_mac, n_16, n_17, n_99, rate."""
-    records = deduped.groupBy("file_id").agg(F.count("*").alias("records_mac"))
+def lot_discrepancy_rates(pairs: DataFrame, cogrouped: DataFrame, by_lot: DataFrame) -> DataFrame:
+    """Columns: lot_id, records_mac, n_16, n_17, n_99, rate.
+
+    records_mac is the number of deduplicated MAC keys: co-grouped lot keys
+    that the MAC side holds.
+    """
+    records = cogrouped.groupBy("lot_id").agg(F.count_if(F.col("n_mac") > 0).alias("records_mac"))
     codes = by_lot.groupBy("lot_id").agg(
         *[F.count_if(F.col("occurrence") == c).alias(f"n_{c}") for c in ("16", "17", "99")])
-    out = (pairs.select("lot_id", F.col("mac_file_id").alias("file_id"))
-           .join(records, "file_id", "left").join(codes, "lot_id", "left"))
+    out = pairs.select("lot_id").join(records, "lot_id", "left").join(codes, "lot_id", "left")
     zero = F.lit(0).cast("long")
     out = out.select("lot_id", F.coalesce("records_mac", zero).alias("records_mac"),
                      *[F.coalesce(f"n_{c}", zero).alias(f"n_{c}") for c in ("16", "17", "99")])

@@ -20,6 +20,7 @@ from paybatch.sources import audit as A
 from paybatch.sources import lots as L
 from paybatch.sources import payloads as P
 from paybatch.sources import text as T
+from paybatch.session import materialize
 from paybatch.sources.tables import read_table
 
 
@@ -143,7 +144,12 @@ class Inbound:
 
     @cached_property
     def cogrouped(self) -> DataFrame:
-        return R.cogroup_pairs(self.role_details)
+        """One row per (lot, lote, nb) with both deduplicated sides.
+
+        Written once: codes, counts, differences and return files of a job
+        all read it, so the paired files are decoded a single time.
+        """
+        return materialize(R.cogroup_pairs(self.role_details))
 
     @cached_property
     def by_lot(self) -> DataFrame:

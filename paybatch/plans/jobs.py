@@ -226,7 +226,7 @@ def exceptions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair: inputs, deduplicated record counts, details written, totals, codes."""
     inbound = Inbound(spark, tables_dir)
-    return RT.run_summary(inbound.pairs, inbound.listing, inbound.deduped, inbound.by_lot)
+    return RT.run_summary(inbound.pairs, inbound.listing, inbound.cogrouped, inbound.by_lot)
 
 
 def write_simple_returns(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
@@ -294,7 +294,7 @@ def reconciler_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lot_discrepancy_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair, the share of deduplicated MAC keys carrying a discrepancy code."""
     inbound = Inbound(spark, tables_dir)
-    return AN.lot_discrepancy_rates(inbound.pairs, inbound.deduped, inbound.by_lot)
+    return AN.lot_discrepancy_rates(inbound.pairs, inbound.cogrouped, inbound.by_lot)
 
 
 def unpaired_lots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -52,6 +52,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or current
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the checkpoint folder.
+
+    Used for reduced tables (one row per key or per file) that several
+    branches of one job read: each branch then reads the written table
+    instead of decoding the inbound files again, and a lost executor costs a
+    re-read rather than a recomputation from the raw files.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A folder under the checkpoint folder for intermediate written tables."""
     base = checkpoint_dir(spark)
