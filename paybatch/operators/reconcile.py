@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paybatch.functions.fixed import pad_min_width
 from paybatch.functions.text import field
-from paybatch.sources.text import decode_with, type1_pieces, with_charset
+from paybatch.sources.text import chosen_charset, decode_with, type1_pieces
 
 DETAIL_FIELDS = ("cpf", "valor", "conta")
 
@@ -35,9 +35,11 @@ def keyed_details(role_files: DataFrame) -> DataFrame:
     conta and line (padded to at least 240 characters).
     """
     carried = [c for c in role_files.columns if c not in ("data", "name", "from_zip")]
-    decoded = with_charset(role_files).select(
+    decoded = role_files.withColumn("charset", chosen_charset(F.col("data"), F.col("name"))).select(
         *carried, type1_pieces(decode_with(F.col("data"), F.col("charset"))).alias("pieces"))
-    exploded = decoded.select(*carried, F.posexplode("pieces").alias("pos", "piece"))
+    # outer form and null filter: see paybatch.plans.inbound.explode_profile
+    exploded = (decoded.select(*carried, F.posexplode_outer("pieces").alias("pos", "piece"))
+                .filter(F.col("pos").isNotNull()))
     line = pad_min_width(F.col("piece"))
     return exploded.select(
         *carried,

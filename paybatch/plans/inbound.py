@@ -179,7 +179,12 @@ def explode_profile(profile: DataFrame) -> DataFrame:
     """
     carried = [f.name for f in profile.schema.fields
                if f.dataType.typeName() not in ("array", "binary", "map")]
-    exploded = profile.select(*carried, F.posexplode("recs").alias("pos", "line"))
+    # The outer form plus a null filter gives the same rows as a plain
+    # posexplode, but keeps the optimizer from inferring a "non-empty array"
+    # filter that it would push below the scan's redistribution, where the
+    # whole decode would run a second time in the few scan tasks.
+    exploded = (profile.select(*carried, F.posexplode_outer("recs").alias("pos", "line"))
+                .filter(F.col("pos").isNotNull()))
     return exploded.select(
         *carried,
         (F.col("pos") + 1).cast("long").alias("line_no"),
@@ -198,7 +203,8 @@ def explode_details(profile: DataFrame) -> DataFrame:
                if f.dataType.typeName() not in ("array", "binary", "map")]
     details = F.transform("detail_lines", lambda i: F.struct(
         i.cast("long").alias("line_no"), F.element_at("recs", i).alias("line")))
-    exploded = profile.select(*carried, F.posexplode(details).alias("pos", "d"))
+    exploded = (profile.select(*carried, F.posexplode_outer(details).alias("pos", "d"))
+                .filter(F.col("pos").isNotNull()))
     return exploded.select(
         *carried,
         (F.col("pos") + 1).cast("long").alias("detail_ord"),

@@ -122,6 +122,31 @@ def with_charset(readable_files: DataFrame) -> DataFrame:
     return counted.withColumn("charset", charset)
 
 
+def has_type1_detail(text: Column) -> Column:
+    """True when some piece between LF/CR breaks starts (after blanks) with '2'."""
+    return text.rlike(r"(?:^|[\n\r])" + BLANK_CLASS + "*2")
+
+
+def chosen_charset(data: Column, name: Column) -> Column:
+    """The charset :func:`with_charset` chooses, without the counts.
+
+    For a file named as a payment or grant file only "does Latin-1 give any
+    detail" matters, and the EBCDIC reading is tried only when it does not;
+    ``CASE WHEN`` evaluates its branches lazily, so most files are scanned
+    once by a regex that stops at the first detail.  Other files still
+    compare both counts.
+    """
+    body = without_bom(data)
+    lower = F.lower(name)
+    by_role = lower.contains("mac") | lower.contains("con")
+    return (F.when(by_role & has_type1_detail(latin1(body)), F.lit("latin-1"))
+            .when(by_role & has_type1_detail(cp500_text(body)), F.lit("cp500"))
+            .when(by_role, F.lit("latin-1"))
+            .when(count_type1_details(cp500_text(body)) > count_type1_details(latin1(body)),
+                  F.lit("cp500"))
+            .otherwise(F.lit("latin-1")))
+
+
 def decode_charset(readable_files: DataFrame) -> DataFrame:
     """Per readable file (file_id, name, data): file_id, n_latin1, n_cp500, charset."""
     return with_charset(readable_files).select("file_id", "n_latin1", "n_cp500", "charset")
