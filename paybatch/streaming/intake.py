@@ -26,7 +26,7 @@ from paybatch.plans import validate as VL
 from paybatch.plans.inbound import Inbound
 from paybatch.sources import lots as L
 from paybatch.sources.tables import read_table
-from paybatch.session import scratch_dir
+from paybatch.session import materialize, scratch_dir
 
 EVENTS = "file_events"
 
@@ -250,8 +250,11 @@ def first_admitted_pairs(seen: DataFrame, new_points: DataFrame, listing: DataFr
         candidates.select(F.col("con_file_id").alias("file_id"))).distinct())
     gated = L.gate_intake(at_new.select("lot_id", "mac_file_id", "con_file_id").distinct(),
                           listing, status)
-    gated = gated.join(at_new.select("lot_id", "mac_file_id", "con_file_id", "seen_ts", "point_file"),
-                       ["lot_id", "mac_file_id", "con_file_id"])
+    # one small row per candidate point; written once because both the done
+    # lots and the rejections read it, and the gate reads file contents
+    gated = materialize(gated.join(
+        at_new.select("lot_id", "mac_file_id", "con_file_id", "seen_ts", "point_file"),
+        ["lot_id", "mac_file_id", "con_file_id"]))
     first = (gated.filter("admitted").groupBy("lot_id")
              .agg(F.min_by(F.struct("mac_file_id", "con_file_id", "seen_ts"),
                            F.struct("seen_ts", "point_file")).alias("d"))
@@ -288,8 +291,9 @@ def watch_lots_stream(spark: SparkSession, tables_dir: str, out_dir: str, **run)
         mac_ids = done.select(F.col("mac_file_id").alias("file_id"))
         status = VL.validated_files(Inbound(spark, tables_dir,
                                             only_files=_with_partners(spark, tables_dir, mac_ids)))
-        done = done.join(status.select(F.col("file_id").alias("mac_file_id"), "status_code"),
-                         "mac_file_id", "left")
+        # validated once: the done rows are written twice (done, ledger)
+        done = materialize(done.join(status.select(F.col("file_id").alias("mac_file_id"), "status_code"),
+                                     "mac_file_id", "left"))
         write_batch(done.select("lot_id", "mac_file_id", "con_file_id", "done_ts", "status_code"),
                     out_dir, "done", batch_id)
         write_batch(rejected, out_dir, "rejected", batch_id)
