@@ -214,7 +214,8 @@ def amount_quantiles_by_kind(checked_details: DataFrame) -> DataFrame:
         "n_values")
 
 
-# Reference SQL (DuckDB, tables as views by name).
+# The same results stated in DuckDB SQL (tables as views by name); the tests
+# compare the jobs with them.
 LEDGER_LATEST_STATUS_SQL = """
 SELECT lot_id, ts, mac, con, status, n_runs FROM (
   SELECT *, count(*) OVER (PARTITION BY lot_id) AS n_runs,

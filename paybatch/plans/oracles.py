@@ -1,4 +1,4 @@
-"""Reference SQL by query name, for checking jobs against DuckDB.
+"""DuckDB SQL by query name, stating what a job returns, for checking jobs.
 
 Only queries whose result plain SQL can state exactly have an entry; the
 SQL itself lives beside each query's code.

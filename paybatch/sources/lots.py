@@ -170,8 +170,9 @@ def gate_intake(pairs: DataFrame, listing: DataFrame, audit_status: DataFrame,
                          reason.isNull().alias("admitted"), reason.alias("reason"))
 
 
-# Reference SQL (DuckDB, tables as views by name) for discover_lots and
-# pair_files.  The inbound root is the lot folder that is the parent of others.
+# discover_lots and pair_files stated in DuckDB SQL (tables as views by name);
+# the tests compare the jobs with them.  The inbound root is the lot folder
+# that is the parent of others.
 DISCOVER_LOTS_SQL = r"""
 WITH data AS (
   SELECT lot_id, count(*) AS n FROM payloads

@@ -124,7 +124,8 @@ def readable(expanded: DataFrame) -> DataFrame:
     return expanded.filter(F.col("error").isNull()).drop("error", "member")
 
 
-# Reference SQL (DuckDB, tables as views by name) for scan_payloads.
+# scan_payloads stated in DuckDB SQL (tables as views by name); the tests
+# compare the job with it.
 SCAN_PAYLOADS_SQL = """
 SELECT file_id, lot_id, path, name,
        CAST(octet_length(content) AS BIGINT) AS n_bytes,
