@@ -79,3 +79,33 @@ def check_control_totals(totals: DataFrame) -> DataFrame:
     count_mismatch, sum_mismatch."""
     return totals.select("file_id", "n_details", "detail_sum", "trailer_count", "trailer_sum",
                          *mismatch_flags(totals))
+
+
+def sub_batch_control_totals(batched: DataFrame) -> DataFrame:
+    """Control totals of every header-to-trailer sub-batch against its own trailer.
+
+    Input: records of sub-batches (file_id, batch_no, line_no, line).  A file
+    with several sub-batches is otherwise checked only against its first
+    trailer, so errors in later sub-batches would go unseen.
+
+    Columns: file_id, batch_no, n_details, detail_sum, has_trailer,
+    trailer_count, trailer_sum, count_mismatch, sum_mismatch.  One
+    aggregation per (file, sub-batch), combined map-side where the file's
+    records already are.
+    """
+    checked = with_field_checks(batched.select(
+        "file_id", "batch_no", "line_no", "line", F.substring("line", 1, 3).alias("rec_type")))
+    is_d = F.col("rec_type") == "200"
+    is_t = F.col("rec_type") == "300"
+    zero = F.lit(0).cast("decimal(38,0)")
+    totals = checked.groupBy("file_id", "batch_no").agg(
+        F.count_if(is_d).alias("n_details"),
+        F.coalesce(F.sum(F.when(is_d, F.coalesce("cents", zero))), zero)
+        .cast("decimal(38,0)").alias("detail_sum"),
+        F.max(is_t).alias("has_trailer"),
+        F.max(F.when(is_t, F.col("n"))).alias("trailer_count"),
+        F.max(F.when(is_t, F.col("cents"))).cast("decimal(38,0)").alias("trailer_sum"),
+    )
+    return totals.select(
+        "file_id", "batch_no", "n_details", "detail_sum", "has_trailer", "trailer_count",
+        "trailer_sum", *mismatch_flags(totals))

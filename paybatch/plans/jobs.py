@@ -153,6 +153,11 @@ def check_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.check_fields(Inbound(spark, tables_dir).records)
 
 
+def sub_batch_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detail count and amount sum of every sub-batch against its own trailer."""
+    return FL.sub_batch_control_totals(S.split_sub_batches(Inbound(spark, tables_dir).records))
+
+
 def check_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail count and amount sum against the first trailer."""
     return V.check_control_totals(Inbound(spark, tables_dir).summary)

@@ -204,3 +204,29 @@ def test_audit_encoding(spark, case):
                   else "WARN" if rules else "OK")
         want.append((fid, newline, bom, nul, non_ascii, sorted(rules), status))
     assert spark_rows(jobs.audit_encoding(spark, tables_dir)) == rows(want)
+
+
+def test_sub_batch_control_totals(spark, case):
+    tables_dir, model = case
+    batches: dict[tuple, list] = {}
+    for fid in model.records:
+        batch_no, open_batch = 0, False
+        for rec in model.records[fid]:
+            kind = rec[:3]
+            if kind == "100":
+                batch_no, open_batch = batch_no + 1, True
+            elif not open_batch:
+                continue
+            batches.setdefault((fid, batch_no), []).append(rec)
+            if kind == "300":
+                open_batch = False
+    want = []
+    for (fid, batch_no), recs in batches.items():
+        details = [r for r in recs if r[:3] == "200"]
+        total = sum(number_rule(r[17:32])[0] or 0 for r in details)
+        trailer = next((r for r in recs if r[:3] == "300"), None)
+        tc = number_rule(trailer[9:17])[0] if trailer is not None else None
+        ts = number_rule(trailer[17:32])[0] if trailer is not None else None
+        want.append((fid, batch_no, len(details), total, trailer is not None, tc, ts,
+                     tc is not None and tc != len(details), ts is not None and ts != total))
+    assert spark_rows(jobs.sub_batch_control_totals(spark, tables_dir)) == rows(want)
