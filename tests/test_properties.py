@@ -1,9 +1,10 @@
 """Properties that hold whatever the data: repair fixed points, well-formed
-repaired batches, and results that do not depend on partition counts."""
+repaired batches, results that do not depend on partition counts, and return
+files that parse back to the rows they were written from."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -57,3 +58,25 @@ def test_results_do_not_depend_on_partitions(spark, small_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_exception_return_parses_back_to_its_rows(spark, mid_dir):
+    coded = Counter()
+    for r in jobs.exceptions_csv(spark, mid_dir).collect():
+        coded[(r.lot_id, r.nb, int(r.valor or 0), r.cs_ocorrencia)] += 1
+    parsed = Counter()
+    trailers = {}
+    lines = defaultdict(list)
+    for r in jobs.exception_return(spark, mid_dir, run_date=RUN_DATE).collect():
+        lines[r.lot_id].append((r.line_no, r.line))
+    for lot, items in lines.items():
+        items.sort()
+        body = [line for _, line in items]
+        assert body[0][0] == "1" and body[-1][0] == "3"
+        for line in body[1:-1]:
+            parsed[(lot, line[8:18], int(line[50:62]), line[111:113])] += 1
+        trailers[lot] = (int(body[-1][13:21]), int(body[-1][21:38]), len(body) - 2,
+                         sum(int(line[50:62]) for line in body[1:-1]))
+    assert parsed == coded
+    for count, total, n, cents in trailers.values():
+        assert (count, total) == (n, cents)
