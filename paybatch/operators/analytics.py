@@ -167,6 +167,35 @@ def encoding_profile_by_lot(listing_flags: DataFrame, profile: DataFrame) -> Dat
         "lot_id", "n_files", "n_unreadable", "n_zip", *[F.coalesce(c, zero).alias(c) for c in cols])
 
 
+def sender_rule_trend(summary: DataFrame, listing: DataFrame) -> DataFrame:
+    """Columns: company, month, rule, n_files, n_sender_files, share.
+
+    Per sending company (columns 18-27 of a file's first header, null
+    without one) and month of the file's modification time: for every rule
+    that fired in the file's structure, encoding or content section, how many
+    of the sender's files that month broke it, out of all its readable files.
+    Rules are made distinct per file before counting, and both counts are
+    partial aggregations, so a sender with a large share of all files is
+    never gathered into one task.
+    """
+    files = summary.select("file_id", "company", "issues").join(
+        listing.select("file_id", F.trunc("mtime", "month").alias("month")), "file_id")
+    senders = files.groupBy("company", "month").agg(F.count("*").alias("n_sender_files"))
+    rules = (files.select("company", "month", "file_id",
+                          F.explode_outer(F.array_distinct(F.transform("issues", lambda i: i["rule"])))
+                          .alias("rule"))
+             .filter(F.col("rule").isNotNull())
+             .groupBy("company", "month", "rule").agg(F.count("*").alias("n_files")))
+    # files without a header form their own sender group (null company), so
+    # the join must treat null as a value
+    r, s = rules.alias("r"), senders.alias("s")
+    joined = r.join(s, F.col("r.company").eqNullSafe(F.col("s.company"))
+                    & (F.col("r.month") == F.col("s.month")))
+    return joined.select(
+        "r.company", "r.month", "r.rule", "r.n_files", "s.n_sender_files",
+        (F.col("r.n_files") / F.col("s.n_sender_files")).alias("share"))
+
+
 def ledger_latest_status(ledger: DataFrame) -> DataFrame:
     """Columns: lot_id, ts, mac, con, status, n_runs."""
     rank = F.when(F.col("status") == "ERROR", 2).when(F.col("status") == "WARN", 1).otherwise(0)

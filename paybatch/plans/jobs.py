@@ -290,6 +290,12 @@ def control_total_failures_by_company(spark: SparkSession, tables_dir: str) -> D
     return AN.control_total_failures_by_company(Inbound(spark, tables_dir).summary)
 
 
+def sender_rule_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender and month, the share of files breaking each validation rule."""
+    inbound = Inbound(spark, tables_dir)
+    return AN.sender_rule_trend(inbound.summary, inbound.listing)
+
+
 def reconciler_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAC details on which the two reconcilers assign different codes."""
     inbound = Inbound(spark, tables_dir)

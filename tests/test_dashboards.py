@@ -161,3 +161,48 @@ def test_approx_distinct_benefits_by_month(spark, case):
     for month, row in got.items():
         assert row.n_rows == exact[month][1]
         assert abs(row.est_distinct - len(exact[month][0])) <= 0.05 * len(exact[month][0])
+
+
+def file_rules(model, fid) -> set:
+    """Every rule name that fires in a file's structure, encoding or content section."""
+    from tests.test_content_validation import generic_issues, mac_issues
+    recs = model.records[fid]
+    rules = {"bad_length" for r in recs if len(r) != 240}
+    rules |= {"unknown_type" for r in recs if r[:3] not in ("100", "200", "300")}
+    rules |= {rule for _, rule in model.order_issues(fid)}
+    rules |= set(model.envelope(fid)[1])
+    data = model.expanded[fid][2]
+    bom = data.startswith(b"\xef\xbb\xbf")
+    body = data[3:] if bom else data
+    if b"\x00" in data:
+        rules.add("nul_byte")
+    if bom:
+        rules.add("bom")
+    if any(b > 127 for b in body):
+        rules.add("non_ascii")
+    if b"\n" not in data and len(body) % 240:
+        rules.add("length_not_multiple")
+    if not recs:
+        rules.add("no_records")
+    if "MAC" in model.names[fid].upper():
+        rules |= {rule for rule, _ in mac_issues(model, fid)[0]}
+    elif recs:
+        rules |= {rule for rule, _ in generic_issues(model, fid)}
+    return rules
+
+
+def test_sender_rule_trend(spark, case):
+    tables_dir, model = case
+    mtime = dict(zip(model.payloads.file_id, model.payloads.mtime))
+    senders: Counter = Counter()
+    broken: Counter = Counter()
+    for fid, recs in model.records.items():
+        header = next((r for r in recs if r[:3] == "100"), None)
+        company = header[17:27] if header is not None else None
+        t = mtime[fid]
+        key = (company, datetime.date(t.year, t.month, 1))
+        senders[key] += 1
+        for rule in file_rules(model, fid):
+            broken[(*key, rule)] += 1
+    want = [(c, m, rule, n, senders[(c, m)], n / senders[(c, m)]) for (c, m, rule), n in broken.items()]
+    assert spark_rows(jobs.sender_rule_trend(spark, tables_dir)) == rows(want)
