@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import zipfile
 
@@ -39,17 +40,23 @@ def build_session(app_name: str = "paybatch", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named in ``spark.checkpoint.dir``.
+    """The shared folder that jobs write intermediate tables to.
 
-    On a cluster this must be set to shared storage.  Only when it is unset
-    (local runs and tests) a fresh local folder is created and registered.
+    It comes from ``spark.checkpoint.dir`` and is set once per Spark context.
+    A local session without that setting gets a fresh temporary folder; a
+    cluster session without it is an error, because executors could not see
+    each other's files in a machine-local folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="paybatch-ckpt-")
-    sc.setCheckpointDir(current)
-    return sc.getCheckpointDir() or current
+    if current := sc.getCheckpointDir():
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="paybatch-ckpt-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -65,12 +72,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A folder under the checkpoint folder for intermediate written tables."""
-    base = checkpoint_dir(spark)
-    if "://" in base:
-        return base.rstrip("/") + "/" + name
-    path = os.path.join(base, name)
-    return path
+    """A path under the shared folder for an intermediate written table."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -14,10 +14,10 @@ notifications still count.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from paybatch.functions.joins import broadcast_if_small
 from paybatch.plans import validate as VL
 from paybatch.plans.inbound import Inbound
 from paybatch.sources import lots as L
-from paybatch.sources.tables import read_table
+from paybatch.sources.tables import read_table, table_path
 from paybatch.session import materialize, scratch_dir
 
 EVENTS = "file_events"
@@ -35,13 +35,13 @@ EVENTS = "file_events"
 
 def read_events_stream(spark: SparkSession, tables_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """``file_events`` as a streaming DataFrame."""
+    """``file_events`` as a streaming DataFrame, stored as one file or as a folder of parts."""
     schema = read_table(spark, tables_dir, EVENTS).schema
-    reader = spark.readStream.schema(schema).format("parquet").option(
-        "pathGlobFilter", f"{EVENTS}.parquet")
+    reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(tables_dir)
+    # a glob matches a single file as well; a plain path must be a folder here
+    return reader.load(table_path(tables_dir, EVENTS).removesuffix(".parquet") + "[.]parquet")
 
 
 def batch_path(out_dir: str, table: str, batch_id: int) -> str:
@@ -58,8 +58,10 @@ def read_output(spark: SparkSession, out_dir: str, table: str, schema: str) -> D
     path = f"{out_dir.rstrip('/')}/{table}"
     try:
         return spark.read.schema(schema + ", batch_id long").parquet(path)
-    except Exception:  # no batch written yet: the table is empty
-        return spark.createDataFrame([], schema + ", batch_id long")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema + ", batch_id long")  # no batch written yet
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -77,11 +79,7 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 
 def fresh_run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint folder for one run of a stream."""
-    base = scratch_dir(spark, "streams")
-    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return scratch_dir(spark, f"streams/{name}-{uuid.uuid4().hex[:12]}")
 
 
 # --------------------------------------------------------- dedupe events
