@@ -27,14 +27,17 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paybatch.llm.memory import Memory
 from paybatch.session import ship_package
 
 #: The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space before a word and the word.  Python's \s also takes \x1c-\x1f, which the pattern does not.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: Words remembered at a time in one Python worker (about 100 MB).
-MAX_WORDS = 400_000
+#: Words, and pieces of words, in each generation of what a Python worker remembers.
+MAX_WORDS = 120_000
+#: Pairs of tokens whose order was tested.
+MAX_PAIRS = 500_000
 
 
 def default_vocabulary() -> str:
@@ -51,14 +54,11 @@ class ByteBPE:
         self._split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(
             r"\S", r"\P{White_Space}")).findall
         self._edges: dict[tuple[int, int], list[tuple[bytes, int, float]]] = {}
-        self._follows: dict[tuple[int, int], bool] = {}
-        self._pieces: dict[str, list[int]] = {}
-        self._words = _Words(self)
+        self._follows = Memory(lambda pair: self._stays_apart(*pair), MAX_PAIRS)
+        self._pieces = Memory(self._encode_piece, MAX_WORDS)
+        self._words = Memory(self.encode_word, MAX_WORDS)
 
     def encode(self, text: str | None) -> list[int]:
-        for memory in (self._words, self._pieces):
-            if len(memory) > MAX_WORDS:
-                memory.clear()
         return list(chain.from_iterable(map(self._words.__getitem__, WORD.findall(text or ""))))
 
     def decode(self, ids) -> bytes:
@@ -66,17 +66,14 @@ class ByteBPE:
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of text that starts where a match of the split pattern does."""
-        ids: list[int] = []
-        one = word.removeprefix(" ").isalpha()  # then the pattern matches it as a whole
-        for piece in (word,) if one else self._split(word):
-            known = self._pieces.get(piece)
-            if known is None:
-                data = piece.encode("utf-8", "surrogatepass")
-                whole = self.ranks.get(data)
-                known = self._pieces[piece] = [whole] if whole is not None else read_back(
-                    self.last_tokens(data), self.tokens)
-            ids += known
-        return ids
+        if word.removeprefix(" ").isalpha():  # then the pattern matches it as a whole
+            return self._pieces[word]
+        return list(chain.from_iterable([self._pieces[piece] for piece in self._split(word)]))
+
+    def _encode_piece(self, piece: str) -> list[int]:
+        data = piece.encode("utf-8", "surrogatepass")
+        whole = self.ranks.get(data)
+        return [whole] if whole is not None else read_back(self.last_tokens(data), self.tokens)
 
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of each prefix of ``data`` from one byte up.
@@ -90,11 +87,7 @@ class ByteBPE:
             for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
                 token = ranks.get(data[start:end])
                 if token is not None:
-                    pair = (last[start - 1] if start else -1, token)
-                    fits = follows.get(pair)
-                    if fits is None:
-                        fits = follows[pair] = self._stays_apart(*pair)
-                    if fits:
+                    if follows[last[start - 1] if start else -1, token]:
                         last.append(token)
                         break
         return last
@@ -146,16 +139,6 @@ class ByteBPE:
         return parts
 
 
-class _Words(dict):
-    def __init__(self, encoder: ByteBPE):
-        super().__init__()
-        self.encode_word = encoder.encode_word
-
-    def __missing__(self, word: str) -> list[int]:
-        ids = self[word] = self.encode_word(word)
-        return ids
-
-
 def read_back(last: list[int], tokens: dict[int, bytes]) -> list[int]:
     """The encoding of the longest prefix, from the last tokens of all prefixes."""
     ids, end = [], len(last)

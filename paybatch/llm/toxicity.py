@@ -30,8 +30,8 @@ SAMPLE_DOCS = 4000
 SAMPLE_WINDOWS = 6
 TRAINING_STEPS = 240
 THRESHOLD = 0.7
-#: Words whose gate inputs one Python worker remembers (about 100 MB).
-MAX_WORDS = 300_000
+#: Words whose input vectors a task remembers.
+MAX_WORDS = 250_000
 #: Characters of text, and then windows, that are worked on at once.
 SLICE_CHARS = 1 << 20
 SLICE_WINDOWS = 1024
@@ -94,7 +94,7 @@ def score_column(spark: SparkSession, text: Column, model: Model) -> Column:
 
 
 class Scorer:
-    """Scores texts and remembers what each word adds to the network's gates."""
+    """Scores texts and remembers the input vectors of their words."""
 
     def __init__(self, model: Model):
         self.model = model
@@ -125,7 +125,10 @@ class Scorer:
 
     def _logits(self, texts: list[list[str]], starts: list[range]) -> np.ndarray:
         """Logits of the windows at ``starts`` of each text, in order."""
-        numbers = self._numbers([word for text in texts for word in text])
+        words = [word for text in texts for word in text]
+        number = {word: i for i, word in enumerate(dict.fromkeys(words))}
+        numbers = np.fromiter(map(number.__getitem__, words), dtype=np.int64, count=len(words))
+        gates = gru.gate_inputs(self.model.parameters, self._vectors(list(number)))
         ends = np.cumsum([len(text) for text in texts])
         begins = np.concatenate(([0], ends[:-1]))
         at = np.concatenate([begin + np.asarray(s) for begin, s in zip(begins.tolist(), starts)])
@@ -135,26 +138,25 @@ class Scorer:
         for a in range(0, len(order), SLICE_WINDOWS):
             some = order[a:a + SLICE_WINDOWS]
             places = np.minimum(at[some] + np.arange(lengths[some[0]])[:, None], len(numbers) - 1)
-            logits[some] = gru.forward(self.model.parameters, self.gates[numbers[places]], lengths[some])
+            logits[some] = gru.forward(self.model.parameters, gates[numbers[places]], lengths[some])
         return logits
 
-    def _numbers(self, words: list[str]) -> np.ndarray:
-        if len(self.number) > MAX_WORDS:
+    def _vectors(self, words: list[str]) -> np.ndarray:
+        """Input vectors of distinct words."""
+        if len(self.row) > MAX_WORDS:
             self._forget()
-        new = [word for word in dict.fromkeys(words) if word not in self.number]
+        new = [word for word in words if word not in self.row]
         if new:
-            known = len(self.number)
-            self.number.update(zip(new, range(known, known + len(new))))
-            vectors = gru.Words.of(new).vectors(self.model.parameters["table"])
-            added = gru.gate_inputs(self.model.parameters, vectors)
-            while len(self.gates) < known + len(new):
-                self.gates = np.concatenate((self.gates, np.empty_like(self.gates)))
-            self.gates[known:known + len(new)] = added
-        return np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
+            known = len(self.row)
+            self.row.update(zip(new, range(known, known + len(new))))
+            while len(self.vectors) < len(self.row):
+                self.vectors = np.concatenate((self.vectors, np.empty_like(self.vectors)))
+            self.vectors[known:len(self.row)] = gru.Words.of(new).vectors(self.model.parameters["table"])
+        return self.vectors[np.fromiter(map(self.row.__getitem__, words), dtype=np.int64, count=len(words))]
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.gates = np.empty((1 << 14, 2, 3 * gru.HIDDEN), dtype=np.float32)
+        self.row: dict[str, int] = {}
+        self.vectors = np.empty((1 << 14, gru.INPUT), dtype=np.float32)
 
 
 def _fit_line(logits: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:

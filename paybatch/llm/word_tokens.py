@@ -14,10 +14,12 @@ from functools import lru_cache
 
 import regex
 
+from paybatch.llm.memory import Memory
+
 #: Control characters that Python's split() takes for white space and tokenizers do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-#: Words remembered at a time in one Python worker (about 100 MB).
-MAX_WORDS = 500_000
+#: Words and pieces of words in each generation of what a Python worker remembers.
+MAX_WORDS, MAX_PIECES = 200_000, 120_000
 ID_BYTES = 4
 
 
@@ -35,46 +37,27 @@ class WordTokenizer:
         self.vocabulary_size = self.tokenizer.get_vocab_size()
         added = self.tokenizer.get_added_tokens_decoder().values()
         self._whole = [*SEPARATORS, *(token.content for token in added)]
-        self._words = _Words(self.tokenizer)
+        splitter = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]
+        self._split = regex.compile(splitter["pattern"]["Regex"]).findall
+        self._tokenize = self.tokenizer.model.tokenize
+        self._pieces = Memory(self._encode_piece, MAX_PIECES)
+        self._words = Memory(self._encode_word, MAX_WORDS)
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
         if any(mark in text for mark in self._whole):
             return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self._words) > MAX_WORDS:
-            self._words.clear()
         return b"".join(map(self._words.__getitem__, text.split()))
 
-
-class _Words(dict):
-    def __init__(self, tokenizer):
-        super().__init__()
-        self.normalize = tokenizer.normalizer.normalize_str
-        self.pieces = _Pieces(tokenizer)
-        splitter = json.loads(tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
-        self.split = regex.compile(splitter["pattern"]["Regex"]).findall
-
-    def __missing__(self, word: str) -> bytes:
+    def _encode_word(self, word: str) -> bytes:
         # normalising comes down to lower-casing where there are no accents
-        plain = word.lower() if word.isascii() else self.normalize(word)
-        ids = self[word] = b"".join([self.pieces[piece] for piece in self.split(plain)])
-        return ids
-
-    def clear(self) -> None:
-        super().clear()
-        self.pieces.clear()
-
-
-class _Pieces(dict):
-    def __init__(self, tokenizer):
-        super().__init__()
-        self.to_bytes = tokenizer.pre_tokenizer.pre_tokenize_str
-        self.tokenize = tokenizer.model.tokenize
+        plain = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+        return b"".join([self._pieces[piece] for piece in self._split(plain)])
 
-    def __missing__(self, piece: str) -> bytes:
-        symbols = piece if piece.isascii() and piece.isprintable() else "".join([part for part, _ in self.to_bytes(piece)])
-        ids = self[piece] = _packed([token.id for token in self.tokenize(symbols)])
-        return ids
+    def _encode_piece(self, piece: str) -> bytes:
+        symbols = piece if piece.isascii() and piece.isprintable() else "".join(
+            [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)])
+        return _packed([token.id for token in self._tokenize(symbols)])
 
 
 def _packed(ids: list[int]) -> bytes:
