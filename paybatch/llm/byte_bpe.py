@@ -35,9 +35,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: White space before a word and the word.  Python's \s also takes \x1c-\x1f, which the pattern does not.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: Words, and pieces of words, in each generation of what a Python worker remembers.
-MAX_WORDS = 120_000
+MAX_WORDS = 80_000
 #: Pairs of tokens whose order was tested.
-MAX_PAIRS = 500_000
+MAX_PAIRS = 200_000
 
 
 def default_vocabulary() -> str:
@@ -166,6 +166,20 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     return docs.select(id_col, encoded(F.col(text_col)).alias("ids"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: id_col, ids, decoded (the bytes that the ids stand for), in one pass."""
+    ranks = _shared_file(docs, vocabulary)
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        encoder = shared_encoder(ranks.value)
+        ids = [np.array(encoder.encode(text), dtype=np.int32) for text in texts]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                             "decoded": pd.Series([encoder.decode(row.tolist()) for row in ids], dtype=object)})
+
+    return docs.select(id_col, both(F.col(text_col)).alias("both")).select(id_col, "both.ids", "both.decoded")
+
+
 def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> Column:
     """The bytes that the ids in ``ids_col`` of ``encoded`` stand for."""
     ranks = _shared_file(encoded, vocabulary)

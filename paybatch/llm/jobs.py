@@ -38,8 +38,7 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     docs = read_table(spark, tables_dir, "documents")
-    pieces = packing.cut_pieces(docs, word_tokens.default_vocabulary(), DOCUMENT_END, keep_ids=False)
-    return packing.pack_sequences(pieces).drop("ids")
+    return packing.pack_documents(docs, word_tokens.default_vocabulary(), DOCUMENT_END, keep_ids=False).drop("ids")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,11 +87,11 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level tokens of every document, and the text that they decode to, as digests."""
     vocabulary = byte_bpe.default_vocabulary()
-    encoded = byte_bpe.encode_texts(read_table(spark, tables_dir, "documents"), vocabulary)
+    encoded = byte_bpe.encode_and_decode(read_table(spark, tables_dir, "documents"), vocabulary)
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids(encoded, vocabulary), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,11 +41,25 @@ PLACED_SCHEMA = f"{PIECE_SCHEMA}, sequence_id long, offset long, node long, open
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CAPACITY,
-               id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True) -> DataFrame:
+               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every text's ids and ``end_id``, in pieces of ``capacity`` ids at most.
 
-    ``ids`` (little-endian unsigned 32-bit integers) is null without ``keep_ids``.
+    ``ids`` holds little-endian unsigned 32-bit integers.
     """
+    return _texts(docs, id_col, text_col).mapInPandas(_cutter(docs, vocabulary, end_id, capacity, True), PIECE_SCHEMA)
+
+
+def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CAPACITY,
+                   id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True) -> DataFrame:
+    """``pack_sequences(cut_pieces(...))`` in one pass over the texts; ``ids`` is null without ``keep_ids``."""
+    return _pack(_texts(docs, id_col, text_col), _cutter(docs, vocabulary, end_id, capacity, keep_ids), capacity)
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+
+
+def _cutter(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, keep_ids: bool) -> Callable:
     ship_package(docs.sparkSession)
     with open(vocabulary, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -63,7 +77,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CA
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
             yield out.astype({"doc_id": "Int64"})
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(cut, PIECE_SCHEMA)
+    return cut
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,6 +104,10 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 def pack_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with sequence_id and offset, each sequence gapless from 0."""
+    return _pack(pieces, lambda batches: batches, capacity)
+
+
+def _pack(source: DataFrame, to_pieces: Callable, capacity: int) -> DataFrame:
 
     def place(rows: pd.DataFrame, level: int, node: int) -> pd.DataFrame:
         """Pack the sequences in ``rows`` as single items."""
@@ -105,14 +123,14 @@ def pack_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                            node=node // FAN_IN, open=passed[bins[item]])
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if own := [batch for batch in batches if len(batch)]:
+        if own := [batch for batch in to_pieces(batches) if len(batch)]:
             rows = pd.concat(own, ignore_index=True)
             yield place(rows.assign(sequence_id=np.arange(len(rows)), offset=0), 0, TaskContext.get().partitionId())
 
     def merging(level: int) -> Callable:
         return lambda node, rows: place(rows, level, int(node[0]))
 
-    placed = materialize(pieces.mapInPandas(first, PLACED_SCHEMA))
+    placed = materialize(source.mapInPandas(first, PLACED_SCHEMA))
     whole, underfull, level = placed.filter("not open"), placed.filter("open"), 0
     while (last_node := underfull.agg(F.max("node")).first()[0]) is not None:
         level += 1

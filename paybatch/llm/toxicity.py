@@ -31,9 +31,9 @@ SAMPLE_WINDOWS = 6
 TRAINING_STEPS = 240
 THRESHOLD = 0.7
 #: Words whose input vectors a task remembers.
-MAX_WORDS = 250_000
+MAX_WORDS = 150_000
 #: Characters of text, and then windows, that are worked on at once.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 19
 SLICE_WINDOWS = 1024
 
 

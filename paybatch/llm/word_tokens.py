@@ -19,7 +19,7 @@ from paybatch.llm.memory import Memory
 #: Control characters that Python's split() takes for white space and tokenizers do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Words and pieces of words in each generation of what a Python worker remembers.
-MAX_WORDS, MAX_PIECES = 200_000, 120_000
+MAX_WORDS, MAX_PIECES = 120_000, 80_000
 ID_BYTES = 4
 
 
