@@ -43,7 +43,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of all pieces, with their places in training sequences."""
-    return packing.pack_sequences(packing.cut_pieces(docs, word_tokens.default_vocabulary(), DOCUMENT_END))
+    return packing.pack_documents(docs, word_tokens.default_vocabulary(), DOCUMENT_END)
 
 
 STAGES = [
