@@ -44,6 +44,16 @@ def zero_pad(value: Column, size: int) -> Column:
     return F.lpad(value.cast("string"), size, "0")
 
 
+def whole_digits(value: Column, size: int, what: str) -> Column:
+    """``zero_pad`` that fails, naming ``what``, when the number is wider than its field.
+
+    A return file with a cut count or amount would be paid as it stands, so no
+    file is better than a wrong one.
+    """
+    return F.when(value.isNull() | fits(value, size), zero_pad(value, size)).otherwise(F.raise_error(
+        F.concat(F.lit(f"{what} does not fit {size} digits: "), value.cast("string"))))
+
+
 def fits(value: Column, size: int) -> Column:
     """True when the decimal form of ``value`` needs at most ``size`` digits."""
     return F.length(value.cast("string")) <= size

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+INBOUND_ROOT = "/srv/inbound"
 DATA_SUFFIXES = (".zip", ".txt", ".d")
 
 
@@ -26,26 +27,16 @@ def is_data_file(name: Column) -> Column:
     return last_suffix(name).isin(*DATA_SUFFIXES)
 
 
-def inbound_root(lots: DataFrame) -> DataFrame:
-    """Lots whose folder is the parent folder of other lots (the inbound root)."""
-    parents = lots.select(F.regexp_extract("lot_path", r"^(.*)/[^/]*$", 1).alias("lot_path")).distinct()
-    return lots.join(parents, "lot_path", "left_semi").select("lot_id")
-
-
-def discover_lots(lots: DataFrame, listing: DataFrame) -> DataFrame:
-    """Lots to process: every lot folder, plus the root when it holds data files.
+def discover_lots(lots: DataFrame, listing: DataFrame, root: str = INBOUND_ROOT) -> DataFrame:
+    """Lots to process: every lot folder, plus the inbound ``root`` when it holds data files.
 
     Columns: lot_id, lot_path, n_data_files, is_root.
     """
     counts = (listing.filter(is_data_file(F.col("name")))
               .groupBy("lot_id").agg(F.count("*").alias("n_data_files")))
-    roots = inbound_root(lots).withColumn("is_root", F.lit(True))
-    out = (lots.select("lot_id", "lot_path")
-           .join(roots, "lot_id", "left")
-           .join(counts, "lot_id", "left")
-           .select("lot_id", "lot_path",
-                   F.coalesce("n_data_files", F.lit(0)).cast("long").alias("n_data_files"),
-                   F.coalesce("is_root", F.lit(False)).alias("is_root")))
+    out = lots.join(counts, "lot_id", "left").select(
+        "lot_id", "lot_path", F.coalesce("n_data_files", F.lit(0)).cast("long").alias("n_data_files"),
+        (F.col("lot_path") == root.rstrip("/")).alias("is_root"))
     return out.filter(~F.col("is_root") | (F.col("n_data_files") > 0))
 
 
@@ -171,20 +162,16 @@ def gate_intake(pairs: DataFrame, listing: DataFrame, audit_status: DataFrame,
 
 
 # discover_lots and pair_files stated in DuckDB SQL (tables as views by name);
-# the tests compare the jobs with them.  The inbound root is the lot folder
-# that is the parent of others.
+# the tests compare the jobs with them.
 DISCOVER_LOTS_SQL = r"""
 WITH data AS (
   SELECT lot_id, count(*) AS n FROM payloads
   WHERE lower(regexp_extract(name, '^.+(\.[^.]+)$', 1)) IN ('.zip', '.txt', '.d')
-  GROUP BY lot_id),
-roots AS (
-  SELECT DISTINCT p.lot_id FROM lots p JOIN lots c
-    ON regexp_extract(c.lot_path, '^(.*)/[^/]*$', 1) = p.lot_path)
+  GROUP BY lot_id)
 SELECT l.lot_id, l.lot_path, CAST(coalesce(d.n, 0) AS BIGINT) AS n_data_files,
-       r.lot_id IS NOT NULL AS is_root
-FROM lots l LEFT JOIN data d ON d.lot_id = l.lot_id LEFT JOIN roots r ON r.lot_id = l.lot_id
-WHERE r.lot_id IS NULL OR coalesce(d.n, 0) > 0
+       l.lot_path = '/srv/inbound' AS is_root
+FROM lots l LEFT JOIN data d ON d.lot_id = l.lot_id
+WHERE l.lot_path <> '/srv/inbound' OR coalesce(d.n, 0) > 0
 """
 
 PAIR_FILES_SQL = r"""
