@@ -21,6 +21,8 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Words and pieces of words in each generation of what a Python worker remembers.
 MAX_WORDS, MAX_PIECES = 120_000, 80_000
 ID_BYTES = 4
+#: Byte-level vocabularies write a byte without a visible character as the next free one from U+0100 on.
+BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def default_vocabulary() -> str:
@@ -40,28 +42,27 @@ class WordTokenizer:
         splitter = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]
         self._split = regex.compile(splitter["pattern"]["Regex"]).findall
         self._tokenize = self.tokenizer.model.tokenize
+        self._packed = [i.to_bytes(ID_BYTES, "little") for i in range(self.vocabulary_size)]
         self._pieces = Memory(self._encode_piece, MAX_PIECES)
         self._words = Memory(self._encode_word, MAX_WORDS)
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
         if any(mark in text for mark in self._whole):
-            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            return b"".join([self._packed[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
         return b"".join(map(self._words.__getitem__, text.split()))
 
     def _encode_word(self, word: str) -> bytes:
         # normalising comes down to lower-casing where there are no accents
         plain = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+        if plain.isalpha():  # then the splitter takes it whole
+            return self._pieces[plain]
         return b"".join([self._pieces[piece] for piece in self._split(plain)])
 
     def _encode_piece(self, piece: str) -> bytes:
-        symbols = piece if piece.isascii() and piece.isprintable() else "".join(
-            [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)])
-        return _packed([token.id for token in self._tokenize(symbols)])
-
-
-def _packed(ids: list[int]) -> bytes:
-    return b"".join([i.to_bytes(ID_BYTES, "little") for i in ids])
+        symbols = piece if piece.isascii() and piece.isprintable() else piece.encode(
+            "utf-8").decode("latin-1").translate(BYTE_SYMBOLS)
+        return b"".join([self._packed[token.id] for token in self._tokenize(symbols)])
 
 
 @lru_cache(maxsize=2)
