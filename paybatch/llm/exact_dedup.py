@@ -8,7 +8,8 @@ step as one row per salt.
 
 Defined results: texts are compared after lowering A-Z; a null text equals an
 empty one; the copy with the largest id stays.  A row without an id stays only
-if none of its copies has an id.
+if none of its copies has an id.  Marks go by id: copies that share the largest
+id are all marked as kept, while dropping leaves one of them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paybatch.llm.columns import ascii_lower, free_name
+from paybatch.llm.columns import ascii_lower
+from paybatch.llm.rows import keep_rows, with_row_keys
 
 SALTS = 16
 
@@ -48,14 +50,18 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 salts: int = SALTS) -> DataFrame:
-    """``docs`` without the rows that ``mark_copies`` does not keep."""
-    key = free_name(docs, "_dropped")
-    dropped = mark_copies(docs, id_col, text_col, salts).filter(~F.col("kept")).select(
-        F.col(id_col).alias(key)).distinct()
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col(key)), "left_anti")
+    """``docs`` with one row of each text, also where ids are null or repeated."""
+    keyed, key = with_row_keys(docs)
+    rows = _with_digest(keyed, id_col, text_col, key).withColumn("salt", F.spark_partition_id() % salts)
+    # max_by passes over null ids; they count only where a text has no other
+    salted = rows.groupBy("text_sha256", "salt", "content").agg(
+        F.max("id").alias("id"), F.max_by(key, "id").alias("with_id"), F.max(key).alias("any"))
+    kept = salted.groupBy("text_sha256", "content").agg(
+        F.coalesce(F.max_by("with_id", "id"), F.max("any")).alias(key))
+    return keep_rows(keyed, key, kept.select(key))
 
 
-def _with_digest(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    content = docs.select(F.col(id_col).alias("id"),
+def _with_digest(docs: DataFrame, id_col: str, text_col: str, *others: str) -> DataFrame:
+    content = docs.select(*others, F.col(id_col).alias("id"),
                           ascii_lower(F.coalesce(F.col(text_col), F.lit(""))).alias("content"))
     return content.withColumn("text_sha256", F.sha2("content", 256))

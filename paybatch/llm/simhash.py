@@ -24,8 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paybatch.llm.columns import free_name
 from paybatch.llm.components import smallest_reachable
+from paybatch.llm.rows import keep_rows, with_row_keys
 from paybatch.session import materialize, ship_package
 
 BITS = 64
@@ -150,8 +150,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of each component: the one whose id names it."""
-    key = free_name(docs, "_dropped")
-    dropped = (near_copies(docs, id_col, text_col, shingle_words, radius)
-               .filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(key)).distinct())
-    return docs.join(dropped, F.col(id_col) == F.col(key), "left_anti")
+    """``docs`` with one row of each component: one with the smallest id, or any if none has an id."""
+    keyed, key = with_row_keys(docs)
+    found = near_copies(keyed, key, text_col, shingle_words, radius).select(key, "component_id")
+    ids = keyed.select(key, F.col(id_col).alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", F.col(key).alias("row")))
+    kept = ids.join(found, key).groupBy("component_id").agg(first.alias("first"))
+    return keep_rows(keyed, key, kept.select(F.col("first.row").alias(key)))

@@ -34,3 +34,11 @@ def test_rows_without_id_and_empty_table(spark):
     kept = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in mark_copies(docs).collect()}
     assert kept == {(None, 1, 2, False), (1, 1, 2, True), (None, None, 1, True)}
     assert mark_copies(docs.limit(0)).count() == 0
+
+
+def test_drops_single_rows_where_ids_are_null_or_repeated(spark):
+    rows = [(None, "a"), (1, "a"), (None, "b"), (None, "B"), (2, "c"), (3, "c"), (2, "d"), (4, "e"), (4, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, r.text.lower()) for r in drop_copies(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(1, "a"), (None, "b"), (3, "c"), (2, "d"), (4, "e")]
+    assert drop_copies(docs.limit(0)).count() == 0

@@ -85,3 +85,12 @@ def test_near_copies_of_documents(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == set(expected.values())
     assert near_copies(docs.limit(0)).count() == 0
+
+
+def test_drops_single_rows_where_ids_are_null_or_repeated(spark):
+    a, b, c, d = ("red apples grow", "seven ships sail", "cold winter nights", "old books smell")
+    rows = [(None, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (4, "a b c"), (4, "a b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, r.text) for r in drop_near_copies(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == sorted(
+        [(1, a), (None, b), (2, c), (3, d), (4, "a b c")], key=lambda r: r[1])
