@@ -7,6 +7,11 @@ terminals of a graph; blocks next to each other and blocks under the same parent
 are tied, so weak evidence follows its surroundings.  The minimum cut separates
 content from boilerplate.
 
+Names in class, id and role often describe a layout (``content with-sidebar``),
+and some sites wrap whole pages in a form.  An element with names of both kinds
+is therefore only weak evidence, and a form or named element around most of the
+page's text is none.
+
 Defined results: a null or empty page has an empty text; unclosed tags, comments
 and attributes end where a browser would end them, or at the end of the page.
 """
@@ -42,6 +47,8 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
 CONTENT_TAGS = {"article", "main"}
 BOILERPLATE_TAGS = set("""aside button dialog fieldset footer form head header menu nav noscript search select svg
 template""".split())
+#: Boilerplate whatever is in or around them.
+CLOSED_TAGS = BOILERPLATE_TAGS - {"form", "header"}
 CONTENT_NAMES = set("article body content entry main post story text".split())
 BOILERPLATE_NAMES = set("""ad ads advert advertisement alert alertdialog author banner breadcrumb breadcrumbs byline
 comment comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer form gdpr
@@ -50,9 +57,13 @@ promotion recommended related replies reply responses search share sharing sideb
 subscribe subscription tags toc toolbar tooltip widget""".split())
 
 # evidence and ties, in the same arbitrary unit
-IN_CONTENT, IN_BOILERPLATE = 8.0, 24.0
+IN_CONTENT, IN_BOILERPLATE, IN_DOUBT = 8.0, 24.0, 1.0
 NEIGHBOURS, SIBLINGS = 0.5, 0.5
 
+BOILERPLATE, DOUBTFUL, UNKNOWN, CONTENT = -2, -1, 0, 1
+#: Paragraphs in a named element that can be the page's wrapper, and words in a paragraph, at least.
+WRAPPED, PARAGRAPH_WORDS = 3, 10
+
 
 @dataclass(slots=True)
 class Block:
@@ -62,14 +73,16 @@ class Block:
     linked: int  # characters inside links
     parent: int  # number of the element around it
     tag: str
-    mark: int  # 1 in content, -1 in boilerplate, 0 unknown
+    mark: int  # what the elements around it say
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's non-empty text blocks in order, white space in each made one space."""
     blocks: list[Block] = []
-    # open elements: tag, number, mark, whether the mark came from a name
-    stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
+    # elements that say something: the one around them, tag, whether they have content and boilerplate names
+    hints: list[tuple[int, str, bool, bool]] = [(0, "", False, False)]
+    # open elements: tag, number, the innermost hint
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]
     parts: list[str] = []
     linked, links, number, at = 0, 0, 0, 0
 
@@ -132,9 +145,18 @@ def text_blocks(page: str) -> list[Block]:
                     break
             border()
         number += 1
-        stack.append((tag, number, *_mark(tag, token[3], stack[-1], stack)))
+        hint = stack[-1][2]
+        if hints[hint][1] not in CLOSED_TAGS:
+            names = _names(tag, token[3])
+            if any(names) or tag in CONTENT_TAGS or tag in BOILERPLATE_TAGS:
+                hints.append((hint, tag, *names))
+                hint = len(hints) - 1
+        stack.append((tag, number, hint))
         links += tag == "a"
     border()
+    marks = _marks(hints, blocks)
+    for block in blocks:
+        block.mark = marks[block.mark]
     return blocks
 
 
@@ -146,8 +168,9 @@ def main_text(page: str | None) -> str:
         words = block.text.count(" ") + 1
         density = min(block.linked / len(block.text), 1.0)
         keep.append(min(words, 40) / 10 + (block.text[-1] in ".!?…") + (block.tag[:1] == "h")
-                    + IN_CONTENT * (block.mark > 0))
-        drop.append(6 * density + (words < 5) + IN_BOILERPLATE * (block.mark < 0))
+                    + IN_CONTENT * (block.mark == CONTENT))
+        drop.append(6 * density + (words < 5) + IN_BOILERPLATE * (block.mark == BOILERPLATE)
+                    + IN_DOUBT * (block.mark == DOUBTFUL))
         if i:
             ties.append((i - 1, i, NEIGHBOURS))
         if block.parent in siblings:
@@ -166,21 +189,59 @@ def extract_text(page: Column) -> Column:
     return extracted(page)
 
 
-def _mark(tag: str, attributes: str, parent: tuple, stack: list) -> tuple[int, bool]:
-    """What an element says about the text in it, and whether only a name says so."""
-    mark, by_name = parent[2], parent[3]
-    if tag in CONTENT_TAGS and (mark >= 0 or by_name):
-        mark, by_name = 1, False  # a page wrapper may be named after its menu
-    elif tag in BOILERPLATE_TAGS and not (tag == "header" and mark > 0):
-        return -1, False
-    if mark < 0 or tag in ("html", "body") or not attributes or attributes.isspace():
-        return mark, by_name
+def _names(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element has a content name, and whether it has a boilerplate name."""
+    if tag in ("html", "body") or not attributes or attributes.isspace():
+        return False, False
     names: set[str] = set()
     for name, value in ATTRIBUTE.findall(attributes):
         if name.lower() in ("class", "id", "role"):
             names.update(WORD.findall(value.lower()))
-    if names & BOILERPLATE_NAMES and tag not in CONTENT_TAGS:
-        return -1, True
-    if names & CONTENT_NAMES and mark == 0:
-        return 1, True
-    return mark, by_name
+    return not names.isdisjoint(CONTENT_NAMES), tag not in CONTENT_TAGS and not names.isdisjoint(BOILERPLATE_NAMES)
+
+
+def _marks(hints: list[tuple[int, str, bool, bool]], blocks: list[Block]) -> list[int]:
+    """What each hint says about the text in it, given the hints around it."""
+    wrappers = _wrappers(hints, blocks)
+    # mark, and whether an article inside overrules it
+    marks = [(UNKNOWN, True)]
+    for i, (around, tag, content, boilerplate) in enumerate(hints[1:], 1):
+        mark, open_ = marks[around]
+        if tag in CONTENT_TAGS and (mark != BOILERPLATE or open_):
+            mark, open_ = CONTENT, False
+        elif tag in BOILERPLATE_TAGS and tag != "form" and not (tag == "header" and mark == CONTENT):
+            mark, open_ = BOILERPLATE, False
+        elif mark != BOILERPLATE and i not in wrappers:
+            if tag == "form" or boilerplate and not content:
+                mark, open_ = BOILERPLATE, True
+            elif boilerplate:
+                mark, open_ = DOUBTFUL, True
+            elif content and mark != CONTENT:
+                mark, open_ = CONTENT, True
+        marks.append((mark, open_))
+    return [mark for mark, _ in marks]
+
+
+def _wrappers(hints: list[tuple[int, str, bool, bool]], blocks: list[Block]) -> set[int]:
+    """Forms and elements with boilerplate names that hold most of the page's text.
+
+    Where the page names its content, that is the text that counts.
+    """
+    inside, free = [False], [True]
+    for around, tag, content, boilerplate in hints[1:]:
+        against = tag in BOILERPLATE_TAGS or boilerplate and not content
+        inside.append(tag in CONTENT_TAGS or not against and (inside[around] or content and not boilerplate))
+        free.append(free[around] and tag not in BOILERPLATE_TAGS and not boilerplate)
+    named = any(inside[b.mark] for b in blocks)
+    held, paragraphs, loose = [0] * len(hints), [0] * len(hints), 0
+    for b in blocks:
+        size = max(len(b.text) - b.linked, 0)
+        held[b.mark] += size * (inside[b.mark] or not named)
+        paragraphs[b.mark] += b.text.count(" ") + 1 >= PARAGRAPH_WORDS
+        loose += size * free[b.mark]
+    for i in range(len(hints) - 1, 0, -1):
+        held[hints[i][0]] += held[i]
+        paragraphs[hints[i][0]] += paragraphs[i]
+    return {i for i, (_, tag, _, boilerplate) in enumerate(hints)
+            if (tag == "form" or boilerplate and paragraphs[i] >= WRAPPED)
+            and 2 * held[i] > held[0] and (named or held[i] > 4 * loose)}

@@ -23,6 +23,12 @@ PAGES = [
      "</article><!-- open", f"{LONG} 1 < 2"),
     (f"<div class='has-sidebar'><article><p>in<b>li</b>ne {LONG}</p></article></div>", f"inline {LONG}"),
     (f'<article><p title="a > b">{LONG}</p><p class="x>{LONG}', None),
+    (f"<nav>Home</nav><div class='content with-sidebar'><p>{LONG}</p><p>{LONG}</p></div>", f"{LONG} {LONG}"),
+    (f"<div class='post author-x'><p>{LONG}</p></div><div class='sidebar'>{LONG}</div>", LONG),
+    (f"<form id=aspnet><nav>Home</nav><article><p>{LONG}</p></article><footer>{LONG}</footer></form>", LONG),
+    (f"<form><div><p>{LONG}</p><p>{LONG}</p></div><div class='ad'>{LONG}</div></form>", f"{LONG} {LONG}"),
+    ("<div class='sidebar-left'>" + f"<p>{LONG}</p>" * 3 + f"</div><div class='comments'>{LONG}</div>", " ".join([LONG] * 3)),
+    (f"<div><p>{LONG}</p></div><div class='comments'>" + f"<p>{LONG}</p>" * 3 + "</div>", LONG),
     ("<article>" + f"<p>{LONG}</p>" * 5000 + "</article>", " ".join([LONG] * 5000)),
 ]
 
