@@ -29,6 +29,11 @@ def _names(inbound: Inbound, id_col: str, name_col: str) -> DataFrame:
     return inbound.listing.select(F.col("file_id").alias(id_col), F.col("name").alias(name_col))
 
 
+def _write_overflow(totals: DataFrame, path: str) -> None:
+    """The return files left out because a number is wider than its field."""
+    totals.filter("overflow").drop("overflow").write.mode("overwrite").json(path)
+
+
 def deliver_pair_returns(spark: SparkSession, tables_dir: str, out_dir: str,
                          run_date: str | None = None, two_file_lots: bool = True) -> DataFrame:
     """Exception return, exceptions CSV, JSON summary and text manifest per pair.
@@ -41,9 +46,11 @@ def deliver_pair_returns(spark: SparkSession, tables_dir: str, out_dir: str,
     inbound = Inbound(spark, tables_dir, pairs=B.two_file_pairs(base)) if two_file_lots else base
     macs = inbound.pairs.join(_names(inbound, "mac_file_id", "mac"), "mac_file_id")
     file_name = F.concat(REP.name_stem(F.col("mac")), F.lit(f".{rd}.FHMLRET11_final.d"))
-    lines = RT.exception_return(inbound.pairs, inbound.by_lot, rd).join(
+    totals = RT.exception_totals(inbound.by_lot)
+    lines = RT.exception_return(inbound.pairs, inbound.by_lot, rd, totals=totals).join(
         macs.select("lot_id", file_name.alias("file")), "lot_id")
     S.write_ordered_text(lines.select("file", "line_no", "line"), "file", f"{out_dir}/returns")
+    _write_overflow(totals, f"{out_dir}/overflow")
     csv = RT.exceptions_csv(inbound.by_lot)
     S.write_csv(csv, "lot_id", f"{out_dir}/csv", ["ord"], ["lote", "nb", "cs_ocorrencia", "valor"])
     summary = B.finalize_pair_returns(inbound)
@@ -64,11 +71,13 @@ def deliver_validation(spark: SparkSession, tables_dir: str, out_dir: str,
     validated = VL.validated_files(inbound)
     reports = VL.validation_reports(validated, inbound.profile.select("file_id", "codepoints"))
     S.write_reports(reports, f"{out_dir}/reports", run_id)
-    mirror = RT.mirror_return(inbound.pairs, inbound.by_benefit, inbound.mac_headers)
+    totals = RT.mirror_totals(inbound.by_benefit)
+    mirror = RT.mirror_return(inbound.pairs, inbound.by_benefit, inbound.mac_headers, totals)
     macs = inbound.pairs.join(_names(inbound, "mac_file_id", "mac"), "mac_file_id")
     named = mirror.join(macs.select("lot_id", F.concat(REP.name_stem(F.col("mac")),
                                                        F.lit("_RET11.d")).alias("file")), "lot_id")
     S.write_ordered_text(named.select("file", "line_no", "line"), "file", f"{out_dir}/mirror")
+    _write_overflow(totals, f"{out_dir}/overflow")
     stored = inbound.table("report_files").select("report_path", "body")
     new = reports.select(
         F.concat(F.lit("/reports/"), F.col("stem"), F.lit(f"/{run_id}/"), F.col("stem"),
@@ -106,7 +115,11 @@ def deliver_lot_batch(spark: SparkSession, tables_dir: str, out_dir: str, ledger
 def deliver_simple_returns(spark: SparkSession, tables_dir: str, out_dir: str,
                            run_date: str | None = None) -> DataFrame:
     """One ordered simple return file per requested return name."""
-    lines = RT.simple_return(Inbound(spark, tables_dir).table("return_requests"), _run_date(run_date))
+    requests = Inbound(spark, tables_dir).table("return_requests")
+    totals = RT.simple_totals(requests)
+    lines = RT.simple_return(requests, _run_date(run_date), totals=totals)
     lines = lines.checkpoint(eager=True)
     S.write_ordered_text(lines, "ret_name", out_dir)
+    # the underscore keeps the table out of reads of the folder with the files
+    _write_overflow(totals, f"{out_dir}/_overflow")
     return lines

@@ -239,6 +239,22 @@ def write_simple_returns(spark: SparkSession, tables_dir: str, run_date: str | N
     return RT.simple_return(Inbound(spark, tables_dir).table("return_requests"), run_date)
 
 
+def return_overflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return files left out because a number is wider than its field: kind, file, n, total, widest.
+
+    ``file`` is the return name of a simple return and the lot of the others.
+    """
+    inbound = Inbound(spark, tables_dir)
+    parts = [("simple", "ret_name", RT.simple_totals(inbound.table("return_requests"))),
+             ("exception", "lot_id", RT.exception_totals(inbound.by_lot)),
+             ("mirror", "lot_id", RT.mirror_totals(inbound.by_benefit))]
+    tables = [totals.filter("overflow").select(
+        F.lit(kind).alias("kind"), F.col(key).cast("string").alias("file"), "n",
+        F.col("total").cast("decimal(38,0)").alias("total"), F.col("widest").cast("decimal(38,0)").alias("widest"))
+        for kind, key, totals in parts]
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
 # --------------------------------------------------------- stored reports
 
 def diagnosis_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from paybatch.functions.fixed import whole_digits
 from paybatch.operators.repair import fixed_name
-from paybatch.operators.returns import simple_return
+from paybatch.operators.returns import (exception_return, exception_totals, mirror_return, mirror_totals, simple_return,
+                                        simple_totals)
 from paybatch.session import checkpoint_dir
 from paybatch.sources.lots import discover_lots
 
@@ -20,9 +21,28 @@ def test_wide_numbers_fail_instead_of_being_cut(spark):
         "0000007", "9999999", None]
     with pytest.raises(Exception, match="count does not fit 7 digits: 10000000"):
         spark.range(10_000_000, 10_000_001).select(whole_digits(F.col("id"), 7, "count")).collect()
-    requests = spark.createDataFrame([("a", 1, "1", 1e14)], "ret_name string, request_id long, nu_nb string, valor double")
-    with pytest.raises(Exception, match="does not fit 15 digits"):
-        simple_return(requests, "20260101").collect()
+
+
+def test_a_file_that_overflows_is_reported_and_the_others_are_written(spark):
+    requests = spark.createDataFrame([("a", 1, "1", 1e14), ("a", 2, "2", 1.0), ("b", 3, "3", 1.0)],
+                                     "ret_name string, request_id long, nu_nb string, valor double")
+    assert [(r.ret_name, r.n) for r in simple_totals(requests).filter("overflow").collect()] == [("a", 2)]
+    assert sorted((r.ret_name, r.line_no) for r in simple_return(requests, "20260101").collect()) == [
+        ("b", 1), ("b", 2), ("b", 3)]
+
+    pairs = spark.createDataFrame([(1,), (2,), (3,)], "lot_id long")
+    by_lot = spark.createDataFrame([(1, 1, "1", "16", "9" * 13), (2, 1, "2", "17", "100")],
+                                   "lot_id long, ord long, nb string, occurrence string, valor string")
+    assert [r.lot_id for r in exception_totals(by_lot).filter("overflow").collect()] == [1]
+    assert sorted((r.lot_id, r.line_no) for r in exception_return(pairs, by_lot, "20260101").collect()) == [
+        (2, 1), (2, 2), (2, 3), (3, 1), (3, 2)]
+
+    line = F.concat(F.lit("200" + " " * 47), F.lit("9" * 12))
+    details = spark.range(100_002).select(F.when(F.col("id") == 0, 2).otherwise(1).cast("long").alias("lot_id"),
+                                          F.col("id").alias("detail_ord"), line.alias("line"), F.lit("16").alias("occurrence"))
+    headers = pairs.withColumn("header", F.lit(None).cast("string"))
+    assert [r.lot_id for r in mirror_totals(details).filter("overflow").collect()] == [1]
+    assert sorted(r.lot_id for r in mirror_return(pairs, details, headers).collect()) == [2, 2, 2, 3, 3]
 
 
 def test_batch_numbers_stay_apart(spark):
