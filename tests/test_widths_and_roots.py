@@ -45,6 +45,15 @@ def test_a_file_that_overflows_is_reported_and_the_others_are_written(spark):
     assert sorted(r.lot_id for r in mirror_return(pairs, details, headers).collect()) == [2, 2, 2, 3, 3]
 
 
+def test_lines_of_one_large_lot_are_numbered_in_several_tasks(spark):
+    by_lot = spark.range(20_000).select(F.lit(1).cast("long").alias("lot_id"), F.col("id").alias("ord"), F.lit("1").alias("nb"),
+                                        F.lit("16").alias("occurrence"), F.lit("100").alias("valor"))
+    lines = exception_return(spark.createDataFrame([(1,)], "lot_id long"), by_lot, "20260101")
+    rows = lines.select("line_no", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.line_no for r in rows) == list(range(1, 20_003))
+    assert len({r.task for r in rows if 1 < r.line_no < 20_002}) > 1
+
+
 def test_batch_numbers_stay_apart(spark):
     names = spark.range(99, 1001).select(fixed_name(F.lit("X"), F.col("id")).alias("name"))
     rows = {r.name for r in names.collect()}
