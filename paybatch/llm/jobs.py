@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paybatch.llm import (byte_bpe, exact_dedup, line_dedup, packing, page_text, secret_scan, simhash, token_files,
-                          top_k, toxicity, word_tokens)
+from paybatch.llm import (byte_bpe, centroids, collocations, exact_dedup, line_dedup, minhash, packing, page_text,
+                          secret_scan, simhash, token_files, top_k, toxicity, word_tokens)
 from paybatch.session import scratch_dir, ship_package
 from paybatch.sources.tables import read_table
 
@@ -97,3 +97,21 @@ def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which copy of each text stays: doc_id, keep_id, group_size, kept, text_sha256."""
     return exact_dedup.mark_copies(read_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share at least 85% of their three-word shingles: doc_id, n_shingles, component_id, kept."""
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, similarity=85)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str, k: int = 40) -> DataFrame:
+    """The cluster of every vector of 64 components, with distances and a digest of its centroid."""
+    order = F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256)
+    found = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"), k, passes=5, length=64, order=order)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 closest-knit phrases of every language: lang, rank, phrase, a, l, r, n, score."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
