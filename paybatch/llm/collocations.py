@@ -34,7 +34,7 @@ PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 UNKNOWN = "und"
 LONGEST = 3
 #: Words whose suffixes are counted together before the shuffle.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 #: Words that hold at least one in this many of all words are split further: at most as many.
 FREQUENT = 1000
 #: Suffixes that one task sorts at a time, about.
@@ -81,12 +81,7 @@ class _Suffixes:
         rows = np.stack([own[at:len(own) - LONGEST + at] for at in range(LONGEST)], axis=1)
         rows = rows[(rows[:, 0] > 0) & (rows[:, 1] > 0)]
         rows[:, 2][rows[:, 1] == 0] = 0
-        order = np.lexsort(rows.T)
-        rows = rows[order]
-        new = np.flatnonzero(np.any(rows[1:] != rows[:-1], axis=1)) + 1
-        starts = np.concatenate((np.zeros(min(len(rows), 1), dtype=np.int64), new))
-        counts = np.diff(starts, append=len(rows))
-        rows = rows[starts]
+        rows, counts = _distinct(rows, len(self.numbers))
 
         words = np.array(list(self.numbers), dtype=object)
         hashes = np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
@@ -99,10 +94,18 @@ class _Suffixes:
         route = np.where(split, -1 - route.astype(np.int64), route.astype(np.int64))
         order = np.argsort(route, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(route[order])) + 1) if len(order) else []:
-            used, local = np.unique(rows[part], return_inverse=True)
-            # number 0 stays the end of a piece
-            yield (int(route[part[0]]), b" ".join(words[used[used > 0]]),
-                   local.reshape(-1, LONGEST) + (used[0] > 0), counts[part])
+            # numbered anew in each part, with 0 still for the end of a piece
+            local, used = pd.factorize(np.concatenate((np.zeros(1, dtype=np.int64), rows[part].ravel())))
+            yield int(route[part[0]]), b" ".join(words[used[1:]]), local[1:].reshape(-1, LONGEST), counts[part]
+
+
+def _distinct(rows: np.ndarray, numbers: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of three numbers below ``numbers``, and how often each occurs."""
+    if numbers > 1 << 21:  # only where one text alone has millions of distinct words
+        return np.unique(rows, axis=0, return_counts=True)
+    keys, counts = np.unique(rows[:, 0] << 42 | rows[:, 1] << 21 | rows[:, 2], return_counts=True)
+    low = (1 << 21) - 1
+    return np.stack((keys >> 42, keys >> 21 & low, keys & low), axis=1), counts
 
 
 def count_phrases(rows: np.ndarray, counts: np.ndarray, least: list[int]) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:

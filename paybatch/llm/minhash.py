@@ -33,6 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paybatch.functions.joins import broadcast_if_small
 from paybatch.llm.components import smallest_reachable
 from paybatch.session import materialize, scratch_dir, ship_package
 
@@ -170,6 +171,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = banded.groupBy("band").agg(F.min(F.struct("node", "n_shingles")).alias("first"), F.max("node").alias("last"))
     groups = materialize(banded.join(first.filter("first.node != last").select("band", "first"), "band"))
 
+    # only members of these groups are compared: few enough to name them to every task, or else joined
+    compared = broadcast_if_small(groups.select("node").distinct())
+    members = materialize(members.select("node", "shingles").join(compared, "node", "left_semi"))
+
     found = smallest_reachable(_linked_to_first(groups, members, similarity))
     groups = groups.join(found.withColumnRenamed("id", "node"), "node", "left").select(
         "band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
@@ -193,8 +198,7 @@ def _linked_to_first(groups: DataFrame, members: DataFrame, similarity: int) ->
     sizes_allow = F.expr(f"100 * least(n_shingles, first.n_shingles) >= {similarity} * greatest(n_shingles, first.n_shingles)")
     pairs = groups.filter(F.col("node") != F.col("first.node")).filter(sizes_allow).select(
         F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
-    sets = members.select("node", "shingles")
-    both = (pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
+    both = (pairs.join(members.toDF("a", "one"), "a").join(members.toDF("b", "other"), "b")
             .withColumn("shared", F.size(F.array_intersect("one", "other"))))
     return both.filter(100 * F.col("shared") >= similarity * (F.size("one") + F.size("other") - F.col("shared"))).select("a", "b")
 
@@ -202,8 +206,11 @@ def _linked_to_first(groups: DataFrame, members: DataFrame, similarity: int) ->
 def _linked_in_blocks(groups: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
     """Links (a, b) between the components that band groups still keep apart."""
     split = groups.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("node")).alias("members"),
         (F.sum("n_shingles") / BLOCK_SHINGLES).cast("long").alias("more")).filter("low != high")
+    # similar documents share several bands: groups of the same members are compared once
+    split = split.groupBy("members", "n", "low", "high", "more").agg(F.min("band").alias("band"))
     own = F.pmod(F.xxhash64("node"), F.col("more") + 1)
     blocks = groups.join(split.select("band", "more"), "band").select(
         "band", "node", "component", own.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), "more")).alias("other"),
@@ -213,5 +220,5 @@ def _linked_in_blocks(groups: DataFrame, members: DataFrame, similarity: int) ->
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(compare_block(rows, similarity), columns=["a", "b"])
 
-    return (blocks.join(members.select("node", "shingles"), "node")
+    return (blocks.join(members, "node")
             .groupBy("band", "low", "high").applyInPandas(compare, "a long, b long"))
