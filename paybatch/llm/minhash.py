@@ -165,15 +165,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     table = signed_sets(docs, id_col, text_col, shingle_words, similarity)
     sets = materialize(table.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("row").alias("node"), F.min("id").alias("id")))
-    members = table.join(sets.select("node"), F.col("row") == F.col("node"), "left_semi").withColumnRenamed("row", "node")
-
-    banded = members.select("node", "n_shingles", F.explode("bands").alias("band"))
+    nodes = table.withColumnRenamed("row", "node")
+    banded = nodes.select("node", "n_shingles", "bands").join(sets.select("node"), "node", "left_semi").select(
+        "node", "n_shingles", F.explode("bands").alias("band"))
     first = banded.groupBy("band").agg(F.min(F.struct("node", "n_shingles")).alias("first"), F.max("node").alias("last"))
     groups = materialize(banded.join(first.filter("first.node != last").select("band", "first"), "band"))
 
     # only members of these groups are compared: few enough to name them to every task, or else joined
     compared = broadcast_if_small(groups.select("node").distinct())
-    members = materialize(members.select("node", "shingles").join(compared, "node", "left_semi"))
+    members = materialize(nodes.select("node", "shingles").join(compared, "node", "left_semi"))
 
     found = smallest_reachable(_linked_to_first(groups, members, similarity))
     groups = groups.join(found.withColumnRenamed("id", "node"), "node", "left").select(
