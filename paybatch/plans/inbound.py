@@ -36,7 +36,7 @@ class Inbound:
         self.spark = spark
         self.tables_dir = tables_dir
         self._pairs = pairs
-        self._only_files = only_files
+        self.only_files = only_files
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -54,9 +54,9 @@ class Inbound:
     @cached_property
     def content_payloads(self) -> DataFrame:
         """Payload rows whose contents are read (all, unless limited)."""
-        if self._only_files is None:
+        if self.only_files is None:
             return self.payloads
-        ids = broadcast_if_small(self._only_files.select("file_id").distinct())
+        ids = broadcast_if_small(self.only_files.select("file_id").distinct())
         return self.payloads.join(ids, "file_id", "left_semi")
 
     @cached_property

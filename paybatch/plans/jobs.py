@@ -7,6 +7,8 @@ plans; nothing is collected to the driver.  Jobs that also deliver files
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,10 @@ from paybatch.operators import returns as RT
 from paybatch.operators import structure as S
 from paybatch.operators import validation as V
 from paybatch.plans import batch as B
+from paybatch.plans import payments as PM
 from paybatch.plans import validate as VL
 from paybatch.plans.inbound import Inbound
+from paybatch.session import scratch_dir
 from paybatch.sources import audit as A
 from paybatch.streaming import intake as ST
 from paybatch.sources import lots as L
@@ -413,6 +417,20 @@ def run_lot_batch(spark: SparkSession, tables_dir: str, run_date: str | None = N
     return B.run_lot_batch(Inbound(spark, tables_dir), run_date)
 
 
+# --------------------------------------------------------------- payments
+
+def load_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Details of all payment files, loaded into a table by month that starts empty."""
+    folder = scratch_dir(spark, f"payments-{uuid.uuid4().hex}")
+    PM.load_payments(Inbound(spark, tables_dir), folder, version=1)
+    return PM.payments(spark, folder)
+
+
+def reconcile_unpaired_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment files outside any pair, reconciled with the newest grants from all folders."""
+    return PM.reconcile_unpaired_payments(spark, tables_dir)
+
+
 # -------------------------------------------------------------- streaming
 # Each of these runs its stream once over the notifications available now,
 # in a fresh folder under the checkpoint folder, and returns the final table.
