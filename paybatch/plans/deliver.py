@@ -2,7 +2,8 @@
 
 Each function builds the same DataFrames as the query of the same name in
 :mod:`paybatch.plans.jobs`, writes them under ``out_dir`` and returns the
-query's result.  Inputs are never moved or deleted.
+query's result.  Inputs are never moved or deleted.  All files of paired lots
+together, with their manifest, are written by :mod:`paybatch.plans.lot_files`.
 """
 
 from __future__ import annotations
@@ -101,17 +102,6 @@ def deliver_repairs(spark: SparkSession, tables_dir: str, out_dir: str,
     return repaired
 
 
-def deliver_lot_batch(spark: SparkSession, tables_dir: str, out_dir: str, ledger_dir: str,
-                      run_date: str | None = None) -> DataFrame:
-    """Run every lot and append (ts, mac, con, status) of paired lots to the ledger."""
-    outcomes = B.run_lot_batch(Inbound(spark, tables_dir), run_date)
-    outcomes.write.mode("overwrite").json(f"{out_dir}/outcomes")
-    paired = outcomes.filter(F.col("mac").isNotNull()).select(
-        "lot_id", F.localtimestamp().alias("ts"), "mac", "con", "status")
-    S.append_ledger(paired, ledger_dir)
-    return outcomes
-
-
 def deliver_simple_returns(spark: SparkSession, tables_dir: str, out_dir: str,
                            run_date: str | None = None) -> DataFrame:
     """One ordered simple return file per requested return name."""

@@ -7,6 +7,7 @@ plans; nothing is collected to the driver.  Jobs that also deliver files
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from paybatch.operators import returns as RT
 from paybatch.operators import structure as S
 from paybatch.operators import validation as V
 from paybatch.plans import batch as B
+from paybatch.plans import lot_files as LF
 from paybatch.plans import payments as PM
 from paybatch.plans import validate as VL
 from paybatch.plans.inbound import Inbound
@@ -417,6 +419,25 @@ def run_lot_batch(spark: SparkSession, tables_dir: str, run_date: str | None = N
     return B.run_lot_batch(Inbound(spark, tables_dir), run_date)
 
 
+def deliver_lots(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """All output files of every pair, written to a new folder and listed from there."""
+    folder = scratch_dir(spark, f"lots-{uuid.uuid4().hex}")
+    return LF.deliver_lots(LF.paired_inbound(spark, tables_dir), folder, 1, run_date)
+
+
+def return_file_roundtrip(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Exception returns written, read back and compared with their discrepancies."""
+    folder = scratch_dir(spark, f"returns-{uuid.uuid4().hex}")
+    return LF.return_file_roundtrip(LF.paired_inbound(spark, tables_dir), folder, run_date)
+
+
+def lot_outcomes(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """One status and reason per lot from a lot batch run now."""
+    folder = scratch_dir(spark, f"outcomes-{uuid.uuid4().hex}")
+    now = F.lit(datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))
+    return LF.run_lots(Inbound(spark, tables_dir), folder, 1, now, run_date)
+
+
 # --------------------------------------------------------------- payments
 
 def load_payments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,11 @@ _SHIPPED: set[str] = set()
 
 # Settings a job needs regardless of cluster size.  Partition counts are left
 # to the cluster (and to AQE, which coalesces small shuffles at runtime).
+UNION_PARTITIONING = "spark.sql.unionOutputPartitioning"
 _DEFAULTS = {
+    # Spark 4.1 lets a union keep its inputs' partitioning, and then rejects
+    # plans in which it adapted the partition counts of those inputs.
+    UNION_PARTITIONING: "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -76,6 +81,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder, and read from there.
+
+    For tables with whole lines or reports; unlike a checkpoint, only the
+    columns that a reader asks for are read back.
+    """
+    path = scratch_dir(df.sparkSession, f"stored/{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark``.
 

@@ -22,11 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paybatch.functions.joins import broadcast_if_small
+from paybatch.operators import returns as RT
+from paybatch.plans import lot_files as LF
 from paybatch.plans import validate as VL
 from paybatch.plans.inbound import Inbound
+from paybatch.sinks import files as S
 from paybatch.sources import lots as L
 from paybatch.sources.tables import read_table, table_path
-from paybatch.session import materialize, scratch_dir
+from paybatch.session import UNION_PARTITIONING, materialize, scratch_dir, stored
 
 EVENTS = "file_events"
 
@@ -68,6 +71,7 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
                output_mode: str = "append", available_now: bool = True,
                processing_time: str = "5 seconds"):
     """Start ``stream`` with ``handler`` per micro-batch; wait when run once."""
+    stream.sparkSession.conf.set(UNION_PARTITIONING, "false")
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     if available_now:
@@ -145,22 +149,24 @@ def daily_intake_counts(spark: SparkSession, out_dir: str, listing: DataFrame) -
 
 # ------------------------------------------------ per-file validation
 
-VALIDATED_SCHEMA = ("file_id long, first_seen_ts timestamp_ntz, status_code int, n_errors long, "
-                    "n_warnings long")
+SIGHTED_SCHEMA = "file_id long, first_seen_ts timestamp_ntz"
+VALIDATED_SCHEMA = "file_id long, status_code int, n_errors long, n_warnings long"
 
 
 def file_validation_stream(spark: SparkSession, tables_dir: str, out_dir: str, **run) -> None:
-    """Validate each file once, at its first notification."""
+    """Validate each file once, at its first notification, and write its report."""
     events = read_events_stream(spark, tables_dir, run.pop("max_files_per_trigger", None))
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        first = df.groupBy("file_id").agg(F.min("seen_ts").alias("first_seen_ts"))
+        write_batch(df.groupBy("file_id").agg(F.min("seen_ts").alias("first_seen_ts")), out_dir, "sighted", batch_id)
         done = read_output(spark, out_dir, "validated", VALIDATED_SCHEMA).filter(
-            F.col("batch_id") != batch_id).select("file_id")
-        new = first.join(done, "file_id", "left_anti")
+            F.col("batch_id") < batch_id).select("file_id")
+        new = spark.read.parquet(batch_path(out_dir, "sighted", batch_id)).select("file_id").join(done, "file_id", "left_anti")
         inbound = Inbound(spark, tables_dir, only_files=_with_partners(spark, tables_dir, new))
-        status = VL.validated_files(inbound).select("file_id", "status_code", "n_errors", "n_warnings")
-        write_batch(new.join(status, "file_id"), out_dir, "validated", batch_id)
+        validated = stored(VL.validated_files(inbound).join(new, "file_id", "left_semi"))
+        reports = VL.validation_reports(validated, inbound.profile.select("file_id", "codepoints"))
+        write_batch(reports, out_dir, "reports", batch_id)
+        write_batch(validated.select("file_id", "status_code", "n_errors", "n_warnings"), out_dir, "validated", batch_id)
 
     run_stream(events, handle, f"{out_dir}/_checkpoint_validated", **run)
 
@@ -177,7 +183,9 @@ def _with_partners(spark: SparkSession, tables_dir: str, files: DataFrame) -> Da
 
 def stream_file_validation(spark: SparkSession, out_dir: str) -> DataFrame:
     """Columns: file_id, first_seen_ts, status_code, n_errors, n_warnings."""
-    return read_output(spark, out_dir, "validated", VALIDATED_SCHEMA).drop("batch_id")
+    first = read_output(spark, out_dir, "sighted", SIGHTED_SCHEMA).groupBy("file_id").agg(
+        F.min("first_seen_ts").alias("first_seen_ts"))
+    return first.join(read_output(spark, out_dir, "validated", VALIDATED_SCHEMA).drop("batch_id"), "file_id")
 
 
 # ------------------------------------------------------------ lot intake
@@ -188,20 +196,19 @@ DONE_SCHEMA = ("lot_id long, mac_file_id long, con_file_id long, done_ts timesta
 REJECTED_SCHEMA = "lot_id long, mac_file_id long, con_file_id long, seen_ts timestamp_ntz, reason string"
 
 
-def first_admitted_pairs(seen: DataFrame, new_points: DataFrame, listing: DataFrame,
+def first_admitted_pairs(seen: DataFrame, refused: DataFrame, listing: DataFrame,
                          audit_status: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The first event after which a lot's seen files give an admitted pair.
 
     ``seen`` holds every file seen so far of the candidate lots (file_id,
-    lot_id, seen_ts); ``new_points`` the files whose first sighting is in
-    this batch (only those can be new done points).  At each point the pair
-    is the one pair_files would choose among files seen up to it: the exact
+    lot_id, seen_ts); ``refused`` the pairs that the gate refused before
+    (lot_id, mac_file_id, con_file_id).  At each point the pair is the one pair_files would choose among files seen up to it: the exact
     pair (its MAC has a CON twin already seen) with the smallest MAC name,
     else the smallest MAC and smallest CON.  Running minima over each lot's
     sightings give that choice at every point in one ordered pass.
 
     Returns (done, rejected): done holds lot_id, mac_file_id, con_file_id,
-    done_ts; rejected the pairs seen at new points that the gate refused.
+    done_ts; rejected the pairs that the gate refuses now, with the reason.
     """
     files = seen.join(listing.select("file_id", "name"), "file_id").filter(
         L.is_data_file(F.col("name")))
@@ -240,18 +247,17 @@ def first_admitted_pairs(seen: DataFrame, new_points: DataFrame, listing: DataFr
         F.coalesce("exact.m_name", "mac.name").alias("mac_name"),
         F.when(F.col("exact").isNotNull() | (F.col("mac").isNotNull() & F.col("con").isNotNull()),
                F.lit(True)).alias("paired"))
-    at_new = chosen.filter("paired").join(
-        new_points.select(F.col("file_id").alias("point_file"), "lot_id"), ["point_file", "lot_id"],
-        "left_semi").dropDuplicates(["lot_id", "seen_ts", "point_file"])
-    candidates = at_new.select("mac_file_id", "con_file_id")
+    open_points = chosen.filter("paired").join(
+        refused, ["lot_id", "mac_file_id", "con_file_id"], "left_anti").dropDuplicates(["lot_id", "seen_ts", "point_file"])
+    candidates = open_points.select("mac_file_id", "con_file_id")
     status = audit_status(candidates.select(F.col("mac_file_id").alias("file_id")).unionByName(
         candidates.select(F.col("con_file_id").alias("file_id"))).distinct())
-    gated = L.gate_intake(at_new.select("lot_id", "mac_file_id", "con_file_id").distinct(),
+    gated = L.gate_intake(open_points.select("lot_id", "mac_file_id", "con_file_id").distinct(),
                           listing, status)
     # one small row per candidate point; written once because both the done
     # lots and the rejections read it, and the gate reads file contents
     gated = materialize(gated.join(
-        at_new.select("lot_id", "mac_file_id", "con_file_id", "seen_ts", "point_file"),
+        open_points.select("lot_id", "mac_file_id", "con_file_id", "seen_ts", "point_file"),
         ["lot_id", "mac_file_id", "con_file_id"]))
     first = (gated.filter("admitted").groupBy("lot_id")
              .agg(F.min_by(F.struct("mac_file_id", "con_file_id", "seen_ts"),
@@ -262,8 +268,18 @@ def first_admitted_pairs(seen: DataFrame, new_points: DataFrame, listing: DataFr
     return first, rejected
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("file_id").agg(F.min("lot_id").alias("lot_id"), F.min("seen_ts").alias("seen_ts"))
+
+
 def watch_lots_stream(spark: SparkSession, tables_dir: str, out_dir: str, **run) -> None:
-    """Process each lot once, as soon as its admitted pair has arrived."""
+    """Process each lot once, as soon as its admitted pair has arrived.
+
+    Under ``out_dir`` lie the stream's progress, the returns, CSV and reports
+    of done lots (``files``), the lots done (``done``), their ledger rows and
+    the pairs refused.  Started again with the same folder, the stream goes on
+    where it stopped.
+    """
     events = read_events_stream(spark, tables_dir, run.pop("max_files_per_trigger", None))
     ledger_lots = read_table(spark, tables_dir, "lot_ledger").select("lot_id").distinct()
     listing = read_table(spark, tables_dir, "payloads").select("file_id", "lot_id", "name")
@@ -272,35 +288,33 @@ def watch_lots_stream(spark: SparkSession, tables_dir: str, out_dir: str, **run)
         inbound = Inbound(spark, tables_dir, only_files=file_ids)
         return inbound.audit.select("file_id", "status")
 
+    def before(table: str, schema: str, batch_id: int) -> DataFrame:
+        return read_output(spark, out_dir, table, schema).filter(F.col("batch_id") < batch_id).drop("batch_id")
+
     def handle(df: DataFrame, batch_id: int) -> None:
-        prior_seen = read_output(spark, out_dir, "seen", SEEN_SCHEMA).filter(F.col("batch_id") < batch_id)
-        prior_done = read_output(spark, out_dir, "done", DONE_SCHEMA).filter(F.col("batch_id") < batch_id)
-        closed = ledger_lots.unionByName(prior_done.select("lot_id")).distinct()
-        first = (df.groupBy("file_id").agg(F.min("lot_id").alias("lot_id"),
-                                           F.min("seen_ts").alias("seen_ts"))
-                 .join(prior_seen.select("file_id"), "file_id", "left_anti")
-                 .join(closed, "lot_id", "left_anti"))
-        first = first.checkpoint(eager=True)
-        lots = first.select("lot_id").distinct()
-        seen = (prior_seen.drop("batch_id").join(lots, "lot_id", "left_semi")
-                .unionByName(first.select("file_id", "lot_id", "seen_ts")))
-        done, rejected = first_admitted_pairs(seen, first, listing, audit_status)
-        done = done.checkpoint(eager=True)
+        closed = ledger_lots.unionByName(before("done", DONE_SCHEMA, batch_id).select("lot_id")).distinct()
+        # notifications may come out of order: an earlier sighting of a file counts whenever it arrives
+        now = materialize(_first_sightings(df).join(closed, "lot_id", "left_anti"))
+        earlier = before("seen", SEEN_SCHEMA, batch_id).join(now.select("lot_id").distinct(), "lot_id", "left_semi")
+        refused = before("rejected", REJECTED_SCHEMA, batch_id).select("lot_id", "mac_file_id", "con_file_id").distinct()
+        done, rejected = first_admitted_pairs(_first_sightings(earlier.unionByName(now)), refused, listing, audit_status)
+        done = materialize(done)
+        pairs = done_pairs(done)
+        inbound = Inbound(spark, tables_dir, pairs=pairs, only_files=L.pair_roles(pairs))
         mac_ids = done.select(F.col("mac_file_id").alias("file_id"))
-        status = VL.validated_files(Inbound(spark, tables_dir,
-                                            only_files=_with_partners(spark, tables_dir, mac_ids)))
-        # validated once: the done rows are written twice (done, ledger)
-        done = materialize(done.join(status.select(F.col("file_id").alias("mac_file_id"), "status_code"),
-                                     "mac_file_id", "left"))
-        write_batch(done.select("lot_id", "mac_file_id", "con_file_id", "done_ts", "status_code"),
-                    out_dir, "done", batch_id)
+        partners = Inbound(spark, tables_dir, only_files=_with_partners(spark, tables_dir, mac_ids))
+        validated = stored(VL.validated_files(partners).join(mac_ids, "file_id", "left_semi"))
+        # a lot's files come first, its ledger row last: a batch that stops between
+        # them runs again as a whole and writes the same folders
+        mirror = stored(RT.mirror_return(inbound.pairs, inbound.by_benefit, inbound.mac_headers))
+        S.write_ordered_text(LF.return_lines(inbound, mirror, validated), LF.FILE_KEY, batch_path(out_dir, "files", batch_id))
+        write_batch(now.select("file_id", "lot_id", "seen_ts"), out_dir, "seen", batch_id)
         write_batch(rejected, out_dir, "rejected", batch_id)
-        # sightings are kept for lots still waiting, up to their done point
-        keep = first.join(done.select("lot_id", "done_ts"), "lot_id", "left").filter(
-            F.col("done_ts").isNull() | (F.col("seen_ts") <= F.col("done_ts")))
-        write_batch(keep.select("file_id", "lot_id", "seen_ts"), out_dir, "seen", batch_id)
-        write_batch(done.select("lot_id", F.col("done_ts").alias("ts"), "mac_file_id",
-                                "con_file_id", "status_code"), out_dir, "ledger", batch_id)
+        status = validated.select(F.col("file_id").alias("mac_file_id"), "status_code")
+        write_batch(done.join(status, "mac_file_id", "left").select(
+            "lot_id", "mac_file_id", "con_file_id", "done_ts", "status_code"), out_dir, "done", batch_id)
+        finished = spark.read.parquet(batch_path(out_dir, "done", batch_id))
+        write_batch(finished.withColumnRenamed("done_ts", "ts"), out_dir, "ledger", batch_id)
 
     run_stream(events, handle, f"{out_dir}/_checkpoint_watch", **run)
 
