@@ -19,7 +19,6 @@ import base64
 import os
 import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,9 +34,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: White space before a word and the word.  Python's \s also takes \x1c-\x1f, which the pattern does not.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: Words, and pieces of words, in each generation of what a Python worker remembers.
-MAX_WORDS = 200_000
-#: Pairs of tokens whose order was tested.
-MAX_PAIRS = 400_000
+MAX_WORDS = 100_000
+#: Pairs of tokens whose order was tested, and ends of tokens.
+MAX_PAIRS, MAX_EDGES = 200_000, 50_000
+ID_BYTES = 4
 
 
 def default_vocabulary() -> str:
@@ -53,27 +53,33 @@ class ByteBPE:
         self.longest = max(map(len, self.ranks))
         self._split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(
             r"\S", r"\P{White_Space}")).findall
-        self._edges: dict[tuple[int, int], list[tuple[bytes, int, float]]] = {}
-        self._follows = Memory(lambda pair: self._stays_apart(*pair), MAX_PAIRS)
+        self._packed = {rank: rank.to_bytes(ID_BYTES, "little") for rank in self.tokens}
+        # pairs of tokens, and sides of a token, are remembered under one number
+        self._edges = Memory(lambda key: self._find_edge(key >> 1, key & 1), MAX_EDGES)
+        self._follows = Memory(lambda pair: self._stays_apart((pair >> 32) - 1, pair & 0xFFFFFFFF), MAX_PAIRS)
         self._pieces = Memory(self._encode_piece, MAX_WORDS)
         self._words = Memory(self.encode_word, MAX_WORDS)
 
     def encode(self, text: str | None) -> list[int]:
-        return list(chain.from_iterable(map(self._words.__getitem__, WORD.findall(text or ""))))
+        return self.encode_array(text).tolist()
+
+    def encode_array(self, text: str | None) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self._words.__getitem__, WORD.findall(text or ""))), dtype="<i4")
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def encode_word(self, word: str) -> list[int]:
-        """The ids of text that starts where a match of the split pattern does."""
+    def encode_word(self, word: str) -> bytes:
+        """The ids, as 32-bit integers, of text that starts where a match of the split pattern does."""
         if word.removeprefix(" ").isalpha():  # then the pattern matches it as a whole
             return self._pieces[word]
-        return list(chain.from_iterable([self._pieces[piece] for piece in self._split(word)]))
+        return b"".join([self._pieces[piece] for piece in self._split(word)])
 
-    def _encode_piece(self, piece: str) -> list[int]:
+    def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "surrogatepass")
         whole = self.ranks.get(data)
-        return [whole] if whole is not None else read_back(self.last_tokens(data), self.tokens)
+        ids = [whole] if whole is not None else read_back(self.last_tokens(data), self.tokens)
+        return b"".join([self._packed[i] for i in ids])
 
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of each prefix of ``data`` from one byte up.
@@ -87,7 +93,7 @@ class ByteBPE:
             for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
                 token = ranks.get(data[start:end])
                 if token is not None:
-                    if follows[last[start - 1] if start else -1, token]:
+                    if follows[(last[start - 1] + 1 << 32 if start else 0) | token]:
                         last.append(token)
                         break
         return last
@@ -100,9 +106,9 @@ class ByteBPE:
         the ranks at which they come and go; they merge if they meet in time.
         """
         if before < 0:
-            return bool(self._edge(token, 0))
-        for left, left_from, left_until in self._edge(before, 1):
-            for right, right_from, right_until in self._edge(token, 0):
+            return bool(self._edges[token << 1])
+        for left, left_from, left_until in self._edges[before << 1 | 1]:
+            for right, right_from, right_until in self._edges[token << 1]:
                 rank = self.ranks.get(left + right)
                 if rank is not None:
                     at = max(rank, left_from, right_from)
@@ -111,21 +117,17 @@ class ByteBPE:
                         return False
         return True
 
-    def _edge(self, token: int, side: int) -> list[tuple[bytes, int, float]]:
+    def _find_edge(self, token: int, side: int) -> tuple[tuple[bytes, int, float], ...]:
         """The parts of ``token`` that ever lie at its left (0) or right (1) end, and their ranks from and until.
 
         Empty if its bytes do not merge into the token.
         """
-        known = self._edges.get((token, side))
-        if known is None:
-            known, until, data = [], float("inf"), self.tokens[token]
-            while len(data) > 1 and (halves := self._last_merge(data)):
-                rank = self.ranks[data]
-                known.append((data, rank, until))
-                until, data = rank, halves[side]
-            known = known + [(data, -1, until)] if len(data) == 1 else []
-            self._edges[token, side] = known
-        return known
+        known, until, data = [], float("inf"), self.tokens[token]
+        while len(data) > 1 and (halves := self._last_merge(data)):
+            rank = self.ranks[data]
+            known.append((data, rank, until))
+            until, data = rank, halves[side]
+        return (*known, (data, -1, until)) if len(data) == 1 else ()
 
     def _last_merge(self, data: bytes) -> list[bytes]:
         """The two parts whose merge completes ``data``; none if they never merge."""
@@ -161,7 +163,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
         encoder = shared_encoder(ranks.value)
-        return pd.Series([np.array(encoder.encode(text), dtype=np.int32) for text in texts], dtype=object)
+        return pd.Series([encoder.encode_array(text) for text in texts], dtype=object)
 
     return docs.select(id_col, encoded(F.col(text_col)).alias("ids"))
 
@@ -173,7 +175,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     @F.pandas_udf("ids array<int>, decoded binary")
     def both(texts: pd.Series) -> pd.DataFrame:
         encoder = shared_encoder(ranks.value)
-        ids = [np.array(encoder.encode(text), dtype=np.int32) for text in texts]
+        ids = [encoder.encode_array(text) for text in texts]
         return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
                              "decoded": pd.Series([encoder.decode(row.tolist()) for row in ids], dtype=object)})
 

@@ -27,9 +27,11 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ MISSED = 1e-5
 #: Shingles of one block of a band group.
 BLOCK_SHINGLES = 500_000
 #: Shingles whose permutations are drawn at once, unless one text has more.
-CHUNK = 1 << 18
+CHUNK = 1 << 17
 FRACTION_BITS = 40
 
 _STEP = 0x9E3779B97F4A7C15
@@ -111,25 +113,36 @@ def band_keys(signed: np.ndarray, rows: int = BAND_ROWS) -> np.ndarray:
 def signed_sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, similarity: int) -> DataFrame:
     """A written table of every row: row, id, n_shingles, set_key, bands, shingles."""
     registers = band_count(similarity) * BAND_ROWS
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
+
+    def lists(parts: list[np.ndarray]) -> pa.Array:
+        values = np.concatenate([np.zeros(0, dtype=np.uint64), *parts]).view(np.int64)
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), pa.array(values))
 
-    @F.pandas_udf("n_shingles long, set_key binary, bands array<long>, shingles array<long>")
-    def signed(texts: pd.Series) -> pd.DataFrame:
+    def signed(rows: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
         from xxhash import xxh3_128_digest
 
-        sets = [shingle_set(text, shingle_words) for text in texts]
-        filled = np.cumsum([len(s) for s in sets]) // CHUNK
-        parts = np.split(np.arange(len(sets)), np.flatnonzero(np.diff(filled)) + 1)
-        bands = [keys.view(np.int64) for part in parts
-                 for keys in band_keys(signatures([sets[i] for i in part], registers))]
-        return pd.DataFrame({
-            "n_shingles": [len(s) for s in sets], "set_key": [xxh3_128_digest(s.tobytes()) for s in sets],
-            "bands": bands, "shingles": [s.view(np.int64) for s in sets]})
+        arrays = [rows["row"], rows["id"], pa.array(map(len, sets), pa.int64()),
+                  pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                  lists(list(band_keys(signatures(sets, registers)))), lists(sets)]
+        return pa.RecordBatch.from_arrays(arrays, names=["row", "id", "n_shingles", "set_key", "bands", "shingles"])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, sets, count = 0, [], 0
+            for at, text in enumerate(batch["text"], 1):
+                sets.append(shingle_set(text.as_py(), shingle_words))
+                count += len(sets[-1])
+                if count >= CHUNK or at == len(batch):
+                    yield signed(batch.slice(start, len(sets)), sets)
+                    start, sets, count = at, [], 0
 
-    spark = docs.sparkSession
     path = scratch_dir(spark, f"shingles-{uuid.uuid4().hex}")
-    docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                signed(F.col(text_col)).alias("s")).select("row", "id", "s.*").write.parquet(path)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    rows.mapInArrow(sign, f"row long, id {id_type}, n_shingles long, set_key binary, bands array<long>, "
+                          "shingles array<long>").write.parquet(path)
     return spark.read.parquet(path)
 
 

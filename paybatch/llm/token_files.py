@@ -34,19 +34,32 @@ def bits_for(vocabulary_size: int) -> int:
     return max(1, (vocabulary_size - 1).bit_length())
 
 
+def _places(bits: int) -> list[tuple[int, int, int]]:
+    """Where eight ids lie in their ``bits`` bytes: (id, byte, places the id moves right to meet the byte)."""
+    return [(i, byte, 8 * (byte + 1) - (i + 1) * bits)
+            for i in range(8) for byte in range(i * bits // 8, ((i + 1) * bits - 1) // 8 + 1)]
+
+
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     """``ids`` with ``bits`` bits each, the highest first."""
-    spread = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
-    return np.packbits(spread[:, 32 - bits:]).tobytes()
+    groups = np.zeros(-(-len(ids) // 8) * 8, dtype=np.uint32)
+    groups[:len(ids)] = ids
+    groups = groups.reshape(-1, 8).T.copy()
+    packed = np.zeros((bits, groups.shape[1]), dtype=np.uint8)
+    for i, byte, left in _places(bits):
+        packed[byte] |= (groups[i] << left if left >= 0 else groups[i] >> -left).astype(np.uint8)
+    return packed.T.tobytes()[:-(-len(ids) * bits // 8)]
 
 
 def unpack_ids(payload: bytes, bits: int, start: int, count: int) -> np.ndarray:
     """The ``count`` ids from position ``start``, without reading the others."""
-    first = start * bits
-    window = np.frombuffer(payload, dtype=np.uint8)[first // 8:-(-(first + count * bits) // 8)]
-    spread = np.zeros((count, 32), dtype=np.uint8)
-    spread[:, 32 - bits:] = np.unpackbits(window)[first % 8:first % 8 + count * bits].reshape(count, bits)
-    return np.packbits(spread, axis=1).view(">u4").ravel().astype(np.uint32)
+    first, last = start // 8, -(-(start + count) // 8)
+    window = payload[first * bits:last * bits].ljust((last - first) * bits, b"\0")
+    packed = np.frombuffer(window, dtype=np.uint8).reshape(-1, bits).T.astype(np.uint32)
+    groups = np.zeros((8, last - first), dtype=np.uint32)
+    for i, byte, left in _places(bits):
+        groups[i] |= packed[byte] >> left if left >= 0 else packed[byte] << -left
+    return (groups & np.uint32((1 << bits) - 1)).T.ravel()[start - 8 * first:][:count]
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int, id_col: str = "doc_id",
