@@ -34,7 +34,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: White space before a word and the word.  Python's \s also takes \x1c-\x1f, which the pattern does not.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: Words, and pieces of words, in each generation of what a Python worker remembers.
-MAX_WORDS = 100_000
+MAX_WORDS = 200_000
 #: Pairs of tokens whose order was tested, and ends of tokens.
 MAX_PAIRS, MAX_EDGES = 200_000, 50_000
 ID_BYTES = 4
