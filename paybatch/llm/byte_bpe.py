@@ -18,10 +18,12 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +40,8 @@ MAX_WORDS = 200_000
 #: Pairs of tokens whose order was tested, and ends of tokens.
 MAX_PAIRS, MAX_EDGES = 200_000, 50_000
 ID_BYTES = 4
+#: Texts whose results leave a Python worker together.
+SLICE_ROWS = 256
 
 
 def default_vocabulary() -> str:
@@ -172,14 +176,20 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     """One row per document: id_col, ids, decoded (the bytes that the ids stand for), in one pass."""
     ranks = _shared_file(docs, vocabulary)
 
-    @F.pandas_udf("ids array<int>, decoded binary")
-    def both(texts: pd.Series) -> pd.DataFrame:
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(ranks.value)
-        ids = [encoder.encode_array(text) for text in texts]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                             "decoded": pd.Series([encoder.decode(row.tolist()) for row in ids], dtype=object)})
-
-    return docs.select(id_col, both(F.col(text_col)).alias("both")).select(id_col, "both.ids", "both.decoded")
+        for batch in batches:
+            for at in range(0, len(batch), SLICE_ROWS):  # so that few results are held at once
+                part = batch.slice(at, SLICE_ROWS)
+                ids = [encoder.encode_array(text.as_py()) for text in part["text"]]
+                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"], pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids))),
+                     pa.array([encoder.decode(row.tolist()) for row in ids], pa.binary())], names=["id", "ids", "decoded"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(both, f"id {id_type}, ids array<int>, decoded binary").withColumnRenamed("id", id_col)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> Column:
