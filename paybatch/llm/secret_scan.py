@@ -20,10 +20,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paybatch.llm.columns import free_name
+from paybatch.llm.columns import free_name, running, with_value
 
 LEDGER_SCHEMA = ("blob string, rule string, version int, "
                  "spans array<struct<start:int,end:int>>")
+#: Characters in the pieces that a text is cut into, so that a place in it is found fast.
+CHUNK = 1024
 
 
 @dataclass(frozen=True)
@@ -49,15 +51,15 @@ RULES = (
 
 def match_spans(text: Column, found: Column, rule: Rule) -> Column:
     """Start and end of the matches ``found`` in ``text``, short ones dropped."""
-    gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
-    sizes = F.transform(found, F.length)
-    spans = F.transform(sizes, lambda n, i: F.struct(
-        (_total(F.slice(gaps, 1, i + 1)) + _total(F.slice(sizes, 1, i))).alias("start"),
-        (_total(F.slice(gaps, 1, i + 1)) + _total(F.slice(sizes, 1, i)) + n).alias("end")))
-    long_enough = F.transform(found, lambda m: F.length(
-        F.regexp_extract(m, rule.pattern, rule.group)) >= rule.min_length)
-    return F.transform(F.filter(F.arrays_zip(spans.alias("span"), long_enough.alias("ok")),
-                                lambda x: x["ok"]), lambda x: x["span"])
+    # each match with the text before it, back to the match before
+    steps = F.transform(
+        F.arrays_zip(F.slice(F.split(text, rule.pattern, -1), 1, F.size(found)).alias("gap"), found.alias("match")),
+        lambda x: F.struct((F.length(x["gap"]) + F.length(x["match"])).alias("step"), F.length(x["match"]).alias("size"),
+                           (F.length(F.regexp_extract(x["match"], rule.pattern, rule.group)) >= rule.min_length).alias("ok")))
+    spans = with_value(steps, lambda own: F.zip_with(
+        own, running(F.transform(own, lambda x: x["step"]), lambda a, b: a + b),
+        lambda x, end: F.struct((end - x["size"]).alias("start"), end.alias("end"), x["ok"].alias("ok"))))
+    return F.transform(F.filter(spans, lambda s: s["ok"]), lambda s: F.struct(s["start"], s["end"]))
 
 
 def scan_blobs(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES,
@@ -124,15 +126,13 @@ def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_
         F.col(id_col).alias(key), F.col("blob").alias(blob), F.col("spans").alias(spans)
     ).dropDuplicates([key, blob])
     text = F.coalesce(F.col(text_col), F.lit(""))
-    # walks the spans in order; `at` is where the text not yet copied begins
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    step = lambda done, s: F.struct(
-        F.greatest(done["at"], s["end"]).alias("at"),
-        F.when(s["start"] >= done["at"], F.concat(
-            done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mask)))
-        .otherwise(done["out"]).alias("out"))
-    clean = F.aggregate(spans, start, step, lambda done: F.concat(
-        done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    clean = with_value(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0)), lambda chunks: with_value(
+        running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b)), lambda ends: F.concat(
+            # a span that begins before an earlier one ends adds no text and no mask
+            F.array_join(F.transform(spans, lambda s, i: with_value(
+                F.coalesce(F.get(ends, i - 1), F.lit(0)), lambda at: F.when(
+                    s["start"] >= at, F.concat(_between(chunks, at, s["start"]), F.lit(mask))).otherwise(""))), ""),
+            _between(chunks, F.element_at(ends, -1), F.length(text)))))
     joined = docs.join(found, F.col(id_col).eqNullSafe(F.col(key)) & (F.sha2(text, 256) == F.col(blob)), "left")
     return joined.withColumn(text_col, F.when(F.col(spans).isNotNull(), clean).otherwise(
         F.col(text_col))).select(*docs.columns)
@@ -143,5 +143,8 @@ def _addressed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.withColumn("blob", F.sha2("content", 256))
 
 
-def _total(sizes: Column) -> Column:
-    return F.aggregate(sizes, F.lit(0), lambda a, b: a + b)
+def _between(chunks: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, looking only at the chunks that hold it."""
+    first = F.floor(start / CHUNK).cast("int")
+    here = F.slice(chunks, first + 1, F.floor(end / CHUNK).cast("int") - first + 1)
+    return F.substring(F.array_join(here, ""), start - first * CHUNK + 1, end - start)
