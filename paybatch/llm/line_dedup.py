@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paybatch.llm import cuckoo
-from paybatch.llm.columns import ascii_lower
+from paybatch.llm.columns import ascii_lower, with_value
 from paybatch.session import materialize, ship_package
 
 MIN_CHARS = 40
@@ -83,30 +83,32 @@ def delete_documents(index: LineIndex, ids: DataFrame) -> LineIndex:
 def drop_repeated_lines(docs: DataFrame, index: LineIndex, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
     """One row per document: id_col, n_lines, n_dropped, clean_text."""
-    lines = line_postings(docs, id_col, text_col)
+    # the text's hash tells rows with the same id apart
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("content")).withColumn(
+        "version", F.xxhash64("content"))
+    lines = texts.filter(F.col("id").isNotNull()).select("id", "version", F.explode(_long_lines("content")).alias("own"))
+    lines = lines.select("id", "version", "own.at", F.unhex(F.md5("own.key")).alias("line")).withColumn(
+        "hash", F.xxhash64("line"))
     dropped = (_may_repeat(lines, index).join(index.repeated.select("line", "keep_id"), "line")
                .filter(F.col("id") != F.col("keep_id"))
-               .groupBy("id").agg(F.collect_set("line").alias("dropped")))
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("content"))
-    joined = texts.join(dropped, "id", "left")
+               .groupBy("id", "version").agg(F.collect_set("at").alias("dropped")))
     # most documents lose nothing: theirs are not taken apart
-    kept = F.filter(F.split("content", "\n", -1), lambda line: ~(
-        (F.length(line) >= MIN_CHARS) & F.array_contains("dropped", _digest(_key(line)))))
-    joined = joined.withColumn("kept", F.when(F.col("dropped").isNotNull(), kept))
-    n_lines = F.size(F.split("content", "\n", -1))
+    kept = with_value(F.split("content", "\n", -1), lambda own: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "dropped"), lambda at: F.get(own, at)))
+    joined = texts.join(dropped, ["id", "version"], "left").withColumn("kept", F.when(F.col("dropped").isNotNull(), kept))
     return joined.select(
-        F.col("id").alias(id_col), n_lines.cast("long").alias("n_lines"),
-        F.when(F.col("kept").isNull(), 0).otherwise(n_lines - F.size("kept")).cast("long").alias("n_dropped"),
+        F.col("id").alias(id_col), F.size(F.split("content", "\n", -1)).cast("long").alias("n_lines"),
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
         F.coalesce(F.array_join("kept", "\n"), "content").alias("clean_text"))
 
 
 def line_postings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's distinct long lines: line (digest of the key), id, hash."""
-    long_lines = F.filter(F.split(F.col(text_col), "\n", -1), lambda line: F.length(line) >= MIN_CHARS)
-    keys = F.filter(F.transform(long_lines, _key), lambda key: F.length(key) >= MIN_CHARS)
+    # as text: array_distinct compares every pair of binary values
+    digests = F.transform(_long_lines(text_col), lambda own: F.md5(own["key"]))
     return (docs.filter(F.col(id_col).isNotNull())
-            .select(F.col(id_col).alias("id"), F.explode(F.array_distinct(F.transform(keys, _digest))).alias("line"))
-            .withColumn("hash", F.xxhash64("line")))
+            .select(F.col(id_col).alias("id"), F.explode(F.array_distinct(digests)).alias("line"))
+            .withColumn("line", F.unhex("line")).withColumn("hash", F.xxhash64("line")))
 
 
 def count_references(postings: DataFrame) -> DataFrame:
@@ -174,5 +176,9 @@ def _key(line: Column) -> Column:
     return ascii_lower(F.btrim(line, F.lit(BLANKS)))
 
 
-def _digest(key: Column) -> Column:
-    return F.unhex(F.md5(key))
+def _long_lines(text: str) -> Column:
+    """Place and key of every line in a text column whose key is long enough."""
+    lines = F.transform(F.split(F.col(text), "\n", -1), lambda line, at: F.struct(line.alias("key"), at.alias("at")))
+    keys = F.transform(F.filter(lines, lambda own: F.length(own["key"]) >= MIN_CHARS),
+                       lambda own: F.struct(_key(own["key"]).alias("key"), own["at"].alias("at")))
+    return F.filter(keys, lambda own: F.length(own["key"]) >= MIN_CHARS)

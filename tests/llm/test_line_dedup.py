@@ -66,6 +66,15 @@ def test_insert_and_delete_match_counting_afresh(spark):
     assert cleaned(frame(spark, left), shrunk) == expected(left)
 
 
+def test_long_texts_and_rows_with_one_id(spark):
+    lines = [f"line {i} of a text that several documents hold in full" for i in range(20_000)]
+    rows = [(i, "\n".join(lines)) for i in range(6)] + [(0, "short\n" + lines[5] + "\nlast"), (None, lines[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.n_lines): (r.n_dropped, r.clean_text) for r in drop_repeated_lines(docs, build_index(docs)).collect()}
+    assert got == {(i, 20_000): (20_000, "") for i in range(5)} | {
+        (5, 20_000): (0, rows[5][1]), (0, 3): (1, "short\nlast"), (None, 1): (0, lines[5])}
+
+
 def test_empty_table(spark):
     none = frame(spark, {1: "a"}).limit(0)
     assert drop_repeated_lines(none, build_index(none)).count() == 0
