@@ -5,9 +5,11 @@ sequence that still has room.  Nearly full sequences are final.  The others
 travel up a tree: each node takes the underfull sequences of a few tasks, packs
 them as if they were single pieces, and passes on what is still underfull.
 
-A sequence that found no partner in one node seldom finds one later, so a node
-passes on its emptiest ones only; the rest become final as they are.  No piece
-is ever dropped, and the last node holds a bounded number of sequences.
+Pieces are first spread over the tasks by a hash, so that every task packs the
+same mixture of sizes, however the documents were stored.  Best fit leaves no two
+sequences of a node that fit together; what a node passes on can only meet
+sequences of other nodes, and for that its emptiest ones are enough.  No piece is
+ever dropped, and the last node holds a bounded number of sequences.
 
 Defined results: a null text has only the end id; documents longer than a
 sequence are cut into full pieces and a rest, others stay whole; rows without
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,31 +38,19 @@ FAN_IN = 8
 NEARLY_FULL = 8
 #: Underfull sequences that a node passes on at most, the emptiest first.
 PASSED_ON = 512
+#: Ids that a task packs at a time, and ids that a piece's own columns count for.
+ROUND_IDS, PIECE_COST = 1 << 24, 32
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 PLACED_SCHEMA = f"{PIECE_SCHEMA}, sequence_id long, offset long, node long, open boolean"
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CAPACITY,
-               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+               id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True) -> DataFrame:
     """Every text's ids and ``end_id``, in pieces of ``capacity`` ids at most.
 
-    ``ids`` holds little-endian unsigned 32-bit integers.
+    ``ids`` holds little-endian unsigned 32-bit integers, or null without ``keep_ids``.
     """
-    return _texts(docs, id_col, text_col).mapInPandas(_cutter(docs, vocabulary, end_id, capacity, True), PIECE_SCHEMA)
-
-
-def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CAPACITY,
-                   id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True) -> DataFrame:
-    """``pack_sequences(cut_pieces(...))`` in one pass over the texts; ``ids`` is null without ``keep_ids``."""
-    return _pack(_texts(docs, id_col, text_col), _cutter(docs, vocabulary, end_id, capacity, keep_ids), capacity)
-
-
-def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-
-
-def _cutter(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, keep_ids: bool) -> Callable:
     ship_package(docs.sparkSession)
     with open(vocabulary, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -77,7 +68,14 @@ def _cutter(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, keep_i
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
             yield out.astype({"doc_id": "Int64"})
 
-    return cut
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return texts.mapInPandas(cut, PIECE_SCHEMA)
+
+
+def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CAPACITY,
+                   id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True) -> DataFrame:
+    """``pack_sequences(cut_pieces(...))``; ``ids`` is null, and does not travel, without ``keep_ids``."""
+    return pack_sequences(cut_pieces(docs, vocabulary, end_id, capacity, id_col, text_col, keep_ids), capacity)
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,12 +102,9 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 def pack_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with sequence_id and offset, each sequence gapless from 0."""
-    return _pack(pieces, lambda batches: batches, capacity)
-
-
-def _pack(source: DataFrame, to_pieces: Callable, capacity: int) -> DataFrame:
+    ship_package(pieces.sparkSession)
 
-    def place(rows: pd.DataFrame, level: int, node: int) -> pd.DataFrame:
+    def place(rows: pd.DataFrame, level: int, node: int, first_bin: int = 0) -> pd.DataFrame:
         """Pack the sequences in ``rows`` as single items."""
         by_bin = rows.groupby("sequence_id")["length"]
         sizes = by_bin.sum()
@@ -119,18 +114,27 @@ def _pack(source: DataFrame, to_pieces: Callable, capacity: int) -> DataFrame:
         passed = np.zeros(len(fill), dtype=bool)
         emptiest = np.argsort(fill, kind="stable")[:PASSED_ON]
         passed[emptiest] = fill[emptiest] < capacity - NEARLY_FULL
-        return rows.assign(sequence_id=(level << 56) + (node << 28) + bins[item], offset=rows["offset"] + base[item],
-                           node=node // FAN_IN, open=passed[bins[item]])
+        return rows.assign(sequence_id=(level << 56) + (node << 28) + first_bin + bins[item],
+                           offset=rows["offset"] + base[item], node=node // FAN_IN, open=passed[bins[item]])
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if own := [batch for batch in to_pieces(batches) if len(batch)]:
-            rows = pd.concat(own, ignore_index=True)
-            yield place(rows.assign(sequence_id=np.arange(len(rows)), offset=0), 0, TaskContext.get().partitionId())
+        node, own, cost, first_bin = TaskContext.get().partitionId(), [], 0, 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                own.append(batch)
+                cost += int(batch["length"].sum()) + PIECE_COST * len(batch)
+            if cost > ROUND_IDS or batch is None and cost:
+                rows = pd.concat(own, ignore_index=True)
+                yield place(rows.assign(sequence_id=np.arange(len(rows)), offset=0), 0, node, first_bin)
+                own, cost, first_bin = [], 0, first_bin + len(rows)
 
     def merging(level: int) -> Callable:
         return lambda node, rows: place(rows, level, int(node[0]))
 
-    placed = materialize(source.mapInPandas(first, PLACED_SCHEMA))
+    # sorted as well: a task packs a part of its rows at a time, and they arrive in stored order
+    place_of = F.xxhash64("doc_id", "piece", "ids_crc32")
+    spread = pieces.repartition(place_of).sortWithinPartitions(place_of)
+    placed = materialize(spread.mapInPandas(first, PLACED_SCHEMA))
     whole, underfull, level = placed.filter("not open"), placed.filter("open"), 0
     while (last_node := underfull.agg(F.max("node")).first()[0]) is not None:
         level += 1

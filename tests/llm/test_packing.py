@@ -46,6 +46,16 @@ def test_packing_is_complete_gapless_and_tight(spark, partitions):
     assert len(by_sequence) <= 1.03 * sum(r.length for r in rows) / 512 + 1
 
 
+def test_stored_order_costs_no_sequences(spark):
+    # each text of 2,100 ids needs one of 1,900 to fill a sequence, and they are stored apart
+    pieces = spark.range(0, 12_000, 1, 12).selectExpr(
+        "id as doc_id", "0 as piece", "0L as start", "if(id < 6000, 2100L, 1900L) as length", "id as ids_crc32",
+        "cast(null as binary) as ids")
+    packed = pack_sequences(pieces)
+    assert packed.count() == 12_000
+    assert packed.select("sequence_id").distinct().count() <= 1.02 * 6000
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert pack_sequences(cut_pieces(none, default_vocabulary(), end_id=1)).count() == 0
