@@ -10,7 +10,8 @@ content from boilerplate.
 Names in class, id and role often describe a layout (``content with-sidebar``),
 and some sites wrap whole pages in a form.  An element with names of both kinds
 is therefore only weak evidence, and a form or named element around most of the
-page's text is none.
+page's text is none.  Comments and teasers are often articles of their own: those
+count only where the page has no other content.
 
 Defined results: a null or empty page has an empty text; unclosed tags, comments
 and attributes end where a browser would end them, or at the end of the page.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 
 import pandas as pd
@@ -55,6 +57,9 @@ comment comments complementary consent contentinfo cookie cookies copyright dial
 header masthead menu menubar modal nav navbar navigation newsletter notice notification pagination popup promo promoted
 promotion recommended related replies reply responses search share sharing sidebar signup skip social sponsor sponsored
 subscribe subscription tags toc toolbar tooltip widget""".split())
+#: Names of elements that hold articles which are not the page's own.
+OTHERS_NAMES = set("""comment comments discussion disqus promoted recommended related replies reply responses
+sponsored""".split())
 
 # evidence and ties, in the same arbitrary unit
 IN_CONTENT, IN_BOILERPLATE, IN_DOUBT = 8.0, 24.0, 1.0
@@ -79,10 +84,14 @@ class Block:
 def text_blocks(page: str) -> list[Block]:
     """The page's non-empty text blocks in order, white space in each made one space."""
     blocks: list[Block] = []
-    # elements that say something: the one around them, tag, whether they have content and boilerplate names
-    hints: list[tuple[int, str, bool, bool]] = [(0, "", False, False)]
+    # elements that say something: the one around them, tag, whether they have content and boilerplate names,
+    # and whether articles in them are others'
+    hints: list[tuple[int, str, bool, bool, bool]] = [(0, "", False, False, False)]
     # open elements: tag, number, the innermost hint
     stack: list[tuple[str, int, int]] = [("", 0, 0)]
+    # depths in the stack of the open elements of each tag, and of all blocks
+    open_at: dict[str, list[int]] = defaultdict(list)
+    block_at = [0]
     parts: list[str] = []
     linked, links, number, at = 0, 0, 0, 0
 
@@ -91,18 +100,24 @@ def text_blocks(page: str) -> list[Block]:
         if parts:
             text = " ".join("".join(parts).split())
             if text:
-                holder = next(e for e in reversed(stack) if e[0] in BLOCKS or not e[0])
-                parent = stack[max(stack.index(holder) - 1, 0)]
-                blocks.append(Block(text, linked, parent[1], holder[0], stack[-1][2]))
+                parent = stack[max(block_at[-1] - 1, 0)]
+                blocks.append(Block(text, linked, parent[1], stack[block_at[-1]][0], stack[-1][2]))
             parts.clear()
             linked = 0
 
     def close(depth: int) -> None:
         nonlocal links
-        if any(e[0] in BLOCKS for e in stack[depth:]):
+        if block_at[-1] >= depth:
             border()
-        links -= sum(e[0] == "a" for e in stack[depth:])
-        del stack[depth:]
+        while len(stack) > depth:
+            tag = stack.pop()[0]
+            open_at[tag].pop()
+            links -= tag == "a"
+        while block_at[-1] >= depth:
+            block_at.pop()
+
+    def innermost(tags: set[str]) -> int:
+        return max((open_at[t][-1] for t in tags if open_at[t]), default=0)
 
     while at < len(page):
         token = TOKEN.match(page, at)
@@ -118,12 +133,9 @@ def text_blocks(page: str) -> list[Block]:
             continue
         tag = tag.lower()
         if token[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    close(depth)
-                    break
-                if tag not in BLOCKS and stack[depth][0] in BLOCKS:
-                    break
+            depth = innermost({tag})
+            if depth and (tag in BLOCKS or depth > block_at[-1]):
+                close(depth)
             continue
         if tag in RAW:
             end = re.compile(f"</{tag}[\\s/>]", re.I).search(page, at)
@@ -137,13 +149,11 @@ def text_blocks(page: str) -> list[Block]:
             continue
         if tag in BLOCKS:
             ends, within = ENDS.get(tag, ({"p"}, {"button", "td", "th", "table"}))
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] in ends:
-                    close(depth)
-                    break
-                if stack[depth][0] in within:
-                    break
+            depth = innermost(ends)
+            if depth and depth >= innermost(within):
+                close(depth)
             border()
+            block_at.append(len(stack))
         number += 1
         hint = stack[-1][2]
         if hints[hint][1] not in CLOSED_TAGS:
@@ -151,6 +161,7 @@ def text_blocks(page: str) -> list[Block]:
             if any(names) or tag in CONTENT_TAGS or tag in BOILERPLATE_TAGS:
                 hints.append((hint, tag, *names))
                 hint = len(hints) - 1
+        open_at[tag].append(len(stack))
         stack.append((tag, number, hint))
         links += tag == "a"
     border()
@@ -189,25 +200,35 @@ def extract_text(page: Column) -> Column:
     return extracted(page)
 
 
-def _names(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element has a content name, and whether it has a boilerplate name."""
+def _names(tag: str, attributes: str) -> tuple[bool, bool, bool]:
+    """Whether an element has a content name, a boilerplate name, and only names of others' articles."""
     if tag in ("html", "body") or not attributes or attributes.isspace():
-        return False, False
+        return False, False, False
     names: set[str] = set()
+    others, own = False, False
     for name, value in ATTRIBUTE.findall(attributes):
         if name.lower() in ("class", "id", "role"):
-            names.update(WORD.findall(value.lower()))
-    return not names.isdisjoint(CONTENT_NAMES), tag not in CONTENT_TAGS and not names.isdisjoint(BOILERPLATE_NAMES)
+            for words in map(WORD.findall, value.lower().split()):
+                names.update(words)
+                if words and (words[0] in OTHERS_NAMES or words[-1] in OTHERS_NAMES):
+                    others = True
+                else:
+                    own = own or not CONTENT_NAMES.isdisjoint(words)
+    return (not names.isdisjoint(CONTENT_NAMES), tag not in CONTENT_TAGS and not names.isdisjoint(BOILERPLATE_NAMES),
+            others and not own)
 
 
-def _marks(hints: list[tuple[int, str, bool, bool]], blocks: list[Block]) -> list[int]:
+def _marks(hints: list[tuple[int, str, bool, bool, bool]], blocks: list[Block]) -> list[int]:
     """What each hint says about the text in it, given the hints around it."""
     wrappers = _wrappers(hints, blocks)
+    apart = _has_own_content(hints, blocks)
     # mark, and whether an article inside overrules it
     marks = [(UNKNOWN, True)]
-    for i, (around, tag, content, boilerplate) in enumerate(hints[1:], 1):
+    for i, (around, tag, content, boilerplate, others) in enumerate(hints[1:], 1):
         mark, open_ = marks[around]
-        if tag in CONTENT_TAGS and (mark != BOILERPLATE or open_):
+        if others and apart:
+            mark, open_ = BOILERPLATE, False
+        elif tag in CONTENT_TAGS and (mark != BOILERPLATE or open_):
             mark, open_ = CONTENT, False
         elif tag in BOILERPLATE_TAGS and tag != "form" and not (tag == "header" and mark == CONTENT):
             mark, open_ = BOILERPLATE, False
@@ -222,13 +243,33 @@ def _marks(hints: list[tuple[int, str, bool, bool]], blocks: list[Block]) -> lis
     return [mark for mark, _ in marks]
 
 
-def _wrappers(hints: list[tuple[int, str, bool, bool]], blocks: list[Block]) -> set[int]:
+def _has_own_content(hints: list[tuple[int, str, bool, bool, bool]], blocks: list[Block]) -> bool:
+    """Whether the page has content outside comments and teasers: an article, or enough text without a name."""
+    # for each hint: inside others' articles, inside an article or content name, outside all boilerplate
+    places = [(False, False, True)]
+    for around, tag, content, boilerplate, others in hints[1:]:
+        theirs, named, free = places[around]
+        against = tag in BOILERPLATE_TAGS or boilerplate and not content
+        places.append((theirs or others, tag in CONTENT_TAGS or not against and (named or content),
+                       free and not against))
+    their_text = loose = 0
+    for b in blocks:
+        theirs, named, free = places[b.mark]
+        size = max(len(b.text) - b.linked, 0)
+        if named and not theirs and b.text.count(" ") + 1 >= PARAGRAPH_WORDS:
+            return True
+        their_text += size * theirs
+        loose += size * (free and not theirs)
+    return 4 * loose >= their_text
+
+
+def _wrappers(hints: list[tuple[int, str, bool, bool, bool]], blocks: list[Block]) -> set[int]:
     """Forms and elements with boilerplate names that hold most of the page's text.
 
     Where the page names its content, that is the text that counts.
     """
     inside, free = [False], [True]
-    for around, tag, content, boilerplate in hints[1:]:
+    for around, tag, content, boilerplate, _ in hints[1:]:
         against = tag in BOILERPLATE_TAGS or boilerplate and not content
         inside.append(tag in CONTENT_TAGS or not against and (inside[around] or content and not boilerplate))
         free.append(free[around] and tag not in BOILERPLATE_TAGS and not boilerplate)
@@ -242,6 +283,6 @@ def _wrappers(hints: list[tuple[int, str, bool, bool]], blocks: list[Block]) ->
     for i in range(len(hints) - 1, 0, -1):
         held[hints[i][0]] += held[i]
         paragraphs[hints[i][0]] += paragraphs[i]
-    return {i for i, (_, tag, _, boilerplate) in enumerate(hints)
+    return {i for i, (_, tag, _, boilerplate, _) in enumerate(hints)
             if (tag == "form" or boilerplate and paragraphs[i] >= WRAPPED)
             and 2 * held[i] > held[0] and (named or held[i] > 4 * loose)}

@@ -29,6 +29,14 @@ PAGES = [
     (f"<form><div><p>{LONG}</p><p>{LONG}</p></div><div class='ad'>{LONG}</div></form>", f"{LONG} {LONG}"),
     ("<div class='sidebar-left'>" + f"<p>{LONG}</p>" * 3 + f"</div><div class='comments'>{LONG}</div>", " ".join([LONG] * 3)),
     (f"<div><p>{LONG}</p></div><div class='comments'>" + f"<p>{LONG}</p>" * 3 + "</div>", LONG),
+    (f"<article><p>{LONG}</p></article><div id='comments'>" + f"<article><p>{LONG}</p><p>{LONG}</p></article>" * 4
+     + f"</div><div class='related-posts'><article><p>{LONG}</p></article></div>", LONG),
+    (f"<div class='with-sidebar'><article><p>{LONG}</p><section class='comments'><article>{LONG}</article></section>"
+     f"</article></div><article class='comment'>{LONG}</article>", LONG),
+    (f"<div><p>{LONG}</p><p>{LONG}</p></div><div class=comments><article>{LONG}</article></div>", f"{LONG} {LONG}"),
+    (f"<div class='comments-open'><article><p>{LONG}</p></article></div><div class='related'><a>More</a></div>", LONG),
+    (f"<article class='post comments-open'><p>{LONG}</p></article>", LONG),
+    (f"<article><b><p>{LONG}" + "<i>" * 50_000 + "</b></u>" * 50_000 + "<div>" * 50_000, LONG),
     ("<article>" + f"<p>{LONG}</p>" * 5000 + "</article>", " ".join([LONG] * 5000)),
 ]
 
