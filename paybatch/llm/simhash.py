@@ -141,10 +141,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     component has an id.
     """
     prints = materialize(fingerprints(docs, id_col, text_col, shingle_words))
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    found = smallest_reachable(link_fingerprints(nodes.filter("id is not null"), radius))
-    labelled = nodes.join(found, "id", "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
+    # keys of their own, as no document with the fingerprint may have an id
+    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("smallest"))
+                        .withColumn("id", F.monotonically_increasing_id()))
+    found = smallest_reachable(link_fingerprints(nodes, radius))
+    members = nodes.join(found, "id", "left").select(
+        "fingerprint", "smallest", F.coalesce("component", "id").alias("component"))
+    smallest = members.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    labelled = members.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(labelled, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 

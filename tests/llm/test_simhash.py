@@ -94,3 +94,13 @@ def test_drops_single_rows_where_ids_are_null_or_repeated(spark):
     kept = [(r.doc_id, r.text) for r in drop_near_copies(docs).collect()]
     assert sorted(kept, key=lambda r: r[1]) == sorted(
         [(1, a), (None, b), (2, c), (3, d), (4, "a b c")], key=lambda r: r[1])
+
+
+def test_copies_without_an_id_are_linked(spark):
+    rng = random.Random(2)
+    base = " ".join("w%d" % rng.randrange(400) for _ in range(3000))
+    own = plain_fingerprint(base)
+    near = [t for t in (base + f" tail{i}" * 20 for i in range(300)) if 0 < (plain_fingerprint(t) ^ own).bit_count() <= 3]
+    rows = [(None, base), (None, "seven ships sail"), (7, near[0]), (3, near[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.component_id or 0) for r in near_copies(docs).collect()) == [0, 3, 3, 3]
