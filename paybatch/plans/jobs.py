@@ -403,6 +403,12 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  inbound.profile.select("file_id", "codepoints"))
 
 
+def validation_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields in which a file's newest stored report and a fresh validation disagree."""
+    reports = Inbound(spark, tables_dir).table("report_files")
+    return RP.validation_drift(latest_report(spark, tables_dir), reports, validate_inbound_files(spark, tables_dir))
+
+
 def finalize_pair_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lot-key reconciliation summary of every lot holding exactly a MAC and a CON."""
     base = Inbound(spark, tables_dir)
@@ -447,6 +453,11 @@ def load_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PM.payments(spark, folder)
 
 
+def double_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benefits with more than one payment in the same month, within a file or across files."""
+    return PM.double_payments(load_payments(spark, tables_dir))
+
+
 def reconcile_unpaired_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment files outside any pair, reconciled with the newest grants from all folders."""
     return PM.reconcile_unpaired_payments(spark, tables_dir)

@@ -77,6 +77,19 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return rows.filter("not accepted").select("file_id", "ord", "lot_id", "month", "line", "reason")
 
 
+def double_payments(paid: DataFrame) -> DataFrame:
+    """Benefits paid more than once in a month, among the rows of ``payments``.
+
+    Columns: month, lote, nb, n_details, n_files, total_cents, file_ids.  A file
+    delivered twice counts twice, since it would be paid twice.
+    """
+    return (paid.groupBy("month", "lote", "nb").agg(
+        F.count("*").alias("n_details"), F.sum(F.col("cents").cast("decimal(28,0)")).alias("total_cents"),
+        F.sort_array(F.collect_set("file_id")).alias("file_ids")).filter(F.col("n_details") > 1)
+        .select("month", "lote", "nb", "n_details", F.size("file_ids").cast("long").alias("n_files"),
+                "total_cents", "file_ids"))
+
+
 def newest_grants(inbound: Inbound) -> DataFrame:
     """The newest grant of each (lote, nb) among ``inbound``'s files: lote, nb, con, grant_file_id."""
     age = F.struct("mtime", "file_id", "ord")

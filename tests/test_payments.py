@@ -97,3 +97,14 @@ def test_a_load_that_stopped_is_not_seen(spark, tmp_path):
     assert [r.cents for r in payments.payments(spark, folder).collect()] == [100]
     payments.load_payments(Inbound(spark, area), folder, 2)
     assert [r.cents for r in payments.payments(spark, folder).collect()] == [100]
+
+
+def test_double_payments(spark, case):
+    tables_dir, _ = case
+    groups = {}
+    for r in jobs.load_payments(spark, tables_dir).collect():
+        groups.setdefault((r.month, r.lote, r.nb), []).append(r)
+    want = [(*key, len(g), len({r.file_id for r in g}), sum(r.cents for r in g), sorted({r.file_id for r in g}))
+            for key, g in groups.items() if len(g) > 1]
+    assert want
+    assert spark_rows(jobs.double_payments(spark, tables_dir)) == rows(want)
