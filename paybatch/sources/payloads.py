@@ -1,16 +1,15 @@
 """Inbound files as rows: provenance and ZIP expansion.
 
 ``payloads`` holds one row per listed file with its raw bytes.  Archives are
-recognised by their first four bytes, never by name.  Only archive rows pass
-through Python (``mapInPandas`` with :mod:`zipfile` on the executors); every
-other row stays in the JVM and is unioned back unchanged.
+recognised by their first four bytes, never by name.  Only the bytes of
+archives are sent to Python (:mod:`zipfile` on the executors); every other
+file's contents stay in the JVM.
 """
 
 from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,7 +19,8 @@ from paybatch.session import ship_package
 
 ZIP_MAGIC_HEX = "504B0304"  # local file header signature 'PK\x03\x04'
 
-EXPANDED_SCHEMA = "file_id long, from_zip boolean, member string, data binary, error string"
+#: Bytes of a member that are unpacked at once when it is only checked.
+PIECE_BYTES = 1 << 20
 
 
 def is_zip(content: Column) -> Column:
@@ -54,44 +54,35 @@ def scan_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def _pick_member(blob: bytes) -> tuple[str | None, bytes | None, str | None]:
-    """Choose the member a validator reads from one archive.
-
-    Directory entries are skipped and names are cut to their last part.  A
-    later member with the same cut name replaces the earlier one's bytes but
-    keeps its place, as extracting both into one folder would.  The first
-    name ending in '.d' (any case) wins, else the first member.
+    """Choose the member a validator reads from one archive: name, bytes, error.
+
+    The choice needs the archive's directory only.  Directory entries are
+    skipped and names are cut to their last part.  A later member with the same
+    cut name replaces the earlier one's bytes but keeps its place, as extracting
+    both into one folder would.  The first name ending in '.d' (any case) wins,
+    else the first member.  The other members are read through in small pieces,
+    since one damaged member makes the whole archive corrupt.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(blob)) as archive:
-            members: dict[str, bytes] = {}
-            for info in archive.infolist():
-                if info.filename.endswith("/"):
-                    continue
-                name = info.filename.rsplit("/", 1)[-1]
-                members[name] = archive.read(info)
+            files = [info for info in archive.infolist() if not info.filename.endswith("/")]
+            members = {info.filename.rsplit("/", 1)[-1]: info for info in files}
+            if not members:
+                return None, None, "zip_empty"
+            chosen = next((n for n in members if n.lower().endswith(".d")), next(iter(members)))
+            for info in files:
+                if info is not members[chosen]:
+                    with archive.open(info) as member:
+                        while member.read(PIECE_BYTES):
+                            pass
+            return chosen, archive.read(members[chosen]), None
     except Exception:  # any unreadable archive is reported, never raised
         return None, None, "zip_corrupt"
-    if not members:
-        return None, None, "zip_empty"
-    chosen = next((n for n in members if n.lower().endswith(".d")), next(iter(members)))
-    return chosen, members[chosen], None
-
-
-def _expander(carry: tuple[str, ...]):
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            picked = [_pick_member(bytes(blob)) for blob in batch["content"]]
-            out = pd.DataFrame({
-                "file_id": batch["file_id"],
-                "from_zip": True,
-                "member": [p[0] for p in picked],
-                "data": [p[1] for p in picked],
-                "error": [p[2] for p in picked],
-            })
-            for name in carry:
-                out[name] = batch[name].values
-            yield out
-    return expand
+
+
+def _pick_members(archives: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([(None,) * 3 if blob is None else _pick_member(bytes(blob)) for blob in archives],
+                        columns=["member", "data", "error"], dtype=object)
 
 
 def expand_zip_payloads(payloads: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -99,24 +90,18 @@ def expand_zip_payloads(payloads: DataFrame, carry: tuple[str, ...] = ()) -> Dat
 
     Columns: file_id, from_zip, member, data, error, then the ``carry``
     columns of ``payloads`` passed through unchanged (so later steps need no
-    join back to the listing).
+    join back to the listing).  The contents are scanned once.
     """
     ship_package(payloads.sparkSession)
     rows = spread_rows(payloads.select("file_id", "content", *carry))
-    zipped = rows.filter(is_zip(F.col("content")))
-    plain = rows.filter(~F.coalesce(is_zip(F.col("content")), F.lit(False))).select(
-        "file_id",
-        F.lit(False).alias("from_zip"),
-        F.lit(None).cast("string").alias("member"),
-        F.col("content").alias("data"),
-        F.when(F.col("content").isNull(), F.lit("unreadable")).alias("error"),
-        *carry,
-    )
-    carried = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                        for f in rows.schema.fields if f.name in carry)
-    schema = EXPANDED_SCHEMA + (", " + carried if carried else "")
-    expanded = zipped.mapInPandas(_expander(tuple(carry)), schema)
-    return plain.unionByName(expanded)
+    zipped = F.coalesce(is_zip(F.col("content")), F.lit(False))
+    pick = F.pandas_udf(_pick_members, "member string, data binary, error string")
+    picked = rows.select("*", zipped.alias("from_zip"), pick(F.when(zipped, F.col("content"))).alias("picked"))
+    return picked.select(
+        "file_id", "from_zip", "picked.member",
+        F.when(F.col("from_zip"), F.col("picked.data")).otherwise(F.col("content")).alias("data"),
+        F.when(F.col("from_zip"), F.col("picked.error")).when(F.col("content").isNull(), "unreadable").alias("error"),
+        *carry)
 
 
 def readable(expanded: DataFrame) -> DataFrame:
