@@ -1,11 +1,14 @@
 """Toxicity of whole texts by a recurrent network over overlapping windows.
 
 Every text is cut into windows that overlap by a quarter.  The network of ``gru``
-scores all of them; the text's score is a logistic function of their mean logit.
+scores all of them.  A passage is ``PASSAGE`` windows in a row (or a shorter text's
+windows); the text's score is a logistic function of its worst passage's mean
+logit, so clean text around a passage does not thin it out.
 
 The network is trained on the driver from a bounded sample of the labelled
 documents (``SAMPLE_DOCS``, the first by a hash of their ids, with up to
-``SAMPLE_WINDOWS`` windows each).  Scoring covers every window of every text.
+``SAMPLE_WINDOWS`` windows each); the logistic function is fitted on their whole
+texts.  Scoring covers every window of every text.
 
 Defined results: a text without words, or a null text, is one window with an
 empty word; without any label the score is the untrained network's.
@@ -22,10 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paybatch.llm import gru
-from paybatch.session import ship_package
+from paybatch.session import materialize, ship_package
 
 WINDOW = 64
 STRIDE = 48
+PASSAGE = 3
 SAMPLE_DOCS = 4000
 SAMPLE_WINDOWS = 6
 TRAINING_STEPS = 240
@@ -39,7 +43,7 @@ SLICE_WINDOWS = 1024
 
 @dataclass(frozen=True)
 class Model:
-    """The network's parameters and the line from mean logit to a text's logit."""
+    """The network's parameters and the line from the worst passage to a text's logit."""
 
     parameters: dict[str, np.ndarray]
     slope: float = 1.0
@@ -67,16 +71,23 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
                 rows += [(key, label, " ".join(words[s:s + WINDOW])) for s in starts[:SAMPLE_WINDOWS]]
             yield pd.DataFrame(rows, columns=["id", "label", "window"])
 
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(F.broadcast(sample), "id").mapInPandas(cut, "id long, label int, window string")
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+             .join(F.broadcast(materialize(sample)), "id"))
+    rows = (texts.mapInPandas(cut, "id long, label int, window string")
             .toPandas().sort_values(["id", "window"], ignore_index=True))
     windows = [w.split() or [""] for w in rows["window"]]
     parameters = gru.train(windows, rows["label"].to_numpy(), steps)
     if not windows:
         return Model(parameters)
-    rows["logit"] = Scorer(Model(parameters)).window_logits(windows)
-    texts = rows.groupby("id").agg(label=("label", "first"), logit=("logit", "mean"))
-    return Model(parameters, *_fit_line(texts["logit"].to_numpy(), texts["label"].to_numpy()))
+    shared = docs.sparkSession.sparkContext.broadcast(Model(parameters))
+
+    def worst(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            yield pd.DataFrame({"label": batch["label"], "logit": scorer.worst_passages(batch["text"].tolist())})
+
+    passages = texts.mapInPandas(worst, "label int, logit double").toPandas()
+    return Model(parameters, *_fit_line(passages["logit"].to_numpy(), passages["label"].to_numpy()))
 
 
 def score_column(spark: SparkSession, text: Column, model: Model) -> Column:
@@ -101,27 +112,26 @@ class Scorer:
         self._forget()
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
+        logits = self.model.slope * self.worst_passages(texts) + self.model.intercept
+        return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
+
+    def worst_passages(self, texts: list[str | None]) -> np.ndarray:
+        """The highest mean logit of a passage in each text."""
         out, part, chars = [], [], 0
         for text in texts:
             part.append(text or "")
             chars += len(part[-1])
             if chars >= SLICE_CHARS:
-                out.append(self._scores(part))
+                out.append(self._worst(part))
                 part, chars = [], 0
-        return np.concatenate([np.empty(0), *out, self._scores(part)])
-
-    def window_logits(self, windows: list[list[str]]) -> np.ndarray:
-        return self._logits(windows, [range(1)] * len(windows))
+        return np.concatenate([np.empty(0), *out, self._worst(part)])
 
-    def _scores(self, texts: list[str]) -> np.ndarray:
+    def _worst(self, texts: list[str]) -> np.ndarray:
         if not texts:
             return np.empty(0)
         words = [text.split() or [""] for text in texts]
         starts = [window_starts(len(w)) for w in words]
-        counts = np.array([len(s) for s in starts])
-        first = np.concatenate(([0], np.cumsum(counts)[:-1]))
-        mean = np.add.reduceat(self._logits(words, starts), first) / counts
-        return 1 / (1 + np.exp(-np.clip(self.model.slope * mean + self.model.intercept, -500, 500)))
+        return highest_runs(self._logits(words, starts), np.array([len(s) for s in starts]), PASSAGE)
 
     def _logits(self, texts: list[list[str]], starts: list[range]) -> np.ndarray:
         """Logits of the windows at ``starts`` of each text, in order."""
@@ -159,6 +169,16 @@ class Scorer:
         self.vectors = np.empty((1 << 14, gru.INPUT), dtype=np.float32)
 
 
+def highest_runs(values: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """The highest mean of ``size`` neighbours (all, if fewer) in each stretch of ``counts`` values."""
+    sums = np.concatenate(([0.0], np.cumsum(values)))
+    ends = np.cumsum(counts)
+    sizes, at = np.repeat(np.minimum(counts, size), counts), np.arange(len(values))
+    last = np.minimum(at + sizes, np.repeat(ends, counts))
+    # a run that would leave its stretch is moved back into it
+    return np.maximum.reduceat((sums[last] - sums[last - sizes]) / sizes, ends - counts)
+
+
 def _fit_line(logits: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and intercept of a logistic regression on one value, by Newton's method."""
     x = np.stack((logits, np.ones_like(logits)), axis=1)

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from paybatch.llm import gru
-from paybatch.llm.toxicity import STRIDE, WINDOW, Model, Scorer, fit, score_column, window_starts
+from paybatch.llm.toxicity import PASSAGE, STRIDE, WINDOW, Model, Scorer, fit, highest_runs, score_column, window_starts
 
 
 def test_gradients_match_differences():
@@ -36,6 +36,15 @@ def test_windows_overlap_and_cover():
         assert covered == set(range(n)) and all(b - a == STRIDE for a, b in zip(starts, starts[1:]))
 
 
+def test_highest_runs():
+    rng = np.random.default_rng(5)
+    counts = np.array([1, 2, PASSAGE, PASSAGE + 1, 40, 1])
+    values = rng.normal(size=counts.sum())
+    want = [max(np.mean(part[i:i + PASSAGE]) for i in range(max(len(part) - PASSAGE, 0) + 1))
+            for part in np.split(values, np.cumsum(counts)[:-1])]
+    assert np.allclose(highest_runs(values, counts, PASSAGE), want)
+
+
 def test_scores_do_not_depend_on_neighbours():
     scorer = Scorer(Model(gru.new_parameters(1)))
     texts = ["one two", None, "", "many words " * 3000, "zeta " * 70, "one two"]
@@ -64,3 +73,9 @@ def test_held_out_documents(spark):
     assert len(got) == 502 and all(0 <= s <= 1 for s in got.values())
     held = [(got[i], toxic) for i, _, toxic, _ in rows if i % 3 == 0]
     assert np.mean([(s >= 0.5) == bool(t) for s, t in held]) > 0.93
+    # a rude text keeps its verdict at the end of a very long calm one
+    scorer = Scorer(model)
+    calm_text = " ".join(rng.choices(calm, k=5000))
+    rude_texts = [text for _, text, toxic, _ in rows if toxic and len(text.split()) > 150]
+    buried = scorer.scores([f"{calm_text} {text}" for text in rude_texts])
+    assert scorer.scores([calm_text])[0] < 0.5 and np.mean(buried >= 0.5) > 0.8
