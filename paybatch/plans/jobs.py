@@ -23,6 +23,7 @@ from paybatch.operators import returns as RT
 from paybatch.operators import structure as S
 from paybatch.operators import validation as V
 from paybatch.plans import batch as B
+from paybatch.plans import grants as GR
 from paybatch.plans import lot_files as LF
 from paybatch.plans import payments as PM
 from paybatch.plans import validate as VL
@@ -30,6 +31,7 @@ from paybatch.plans.inbound import Inbound
 from paybatch.session import scratch_dir
 from paybatch.sources import audit as A
 from paybatch.streaming import intake as ST
+from paybatch.streaming import overdue as OD
 from paybatch.sources import lots as L
 from paybatch.sources import payloads as P
 from paybatch.sources import text as T
@@ -463,6 +465,13 @@ def reconcile_unpaired_payments(spark: SparkSession, tables_dir: str) -> DataFra
     return PM.reconcile_unpaired_payments(spark, tables_dir)
 
 
+def grant_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every grant's versions and when they were valid, from a table of grants that starts empty."""
+    folder = scratch_dir(spark, f"grants-{uuid.uuid4().hex}")
+    GR.load_grants(Inbound(spark, tables_dir), folder, version=1)
+    return GR.grant_history(spark, folder)
+
+
 # -------------------------------------------------------------- streaming
 # Each of these runs its stream once over the notifications available now,
 # in a fresh folder under the checkpoint folder, and returns the final table.
@@ -507,3 +516,10 @@ def stream_pair_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     files = done.select(F.col("mac_file_id").alias("file_id")).unionByName(
         done.select(F.col("con_file_id").alias("file_id")))
     return Inbound(spark, tables_dir, pairs=ST.done_pairs(done), only_files=files).by_lot
+
+
+def overdue_lot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lots whose payment or grant file was still missing a day after the other one arrived."""
+    out = ST.fresh_run_dir(spark, "overdue")
+    OD.overdue_lots_stream(spark, tables_dir, out)
+    return OD.overdue_lot_files(spark, out)
