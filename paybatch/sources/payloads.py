@@ -95,7 +95,8 @@ def expand_zip_payloads(payloads: DataFrame, carry: tuple[str, ...] = ()) -> Dat
     ship_package(payloads.sparkSession)
     rows = spread_rows(payloads.select("file_id", "content", *carry))
     zipped = F.coalesce(is_zip(F.col("content")), F.lit(False))
-    pick = F.pandas_udf(_pick_members, "member string, data binary, error string")
+    # without this mark, a filter on the result would unpack every archive a second time
+    pick = F.pandas_udf(_pick_members, "member string, data binary, error string").asNondeterministic()
     picked = rows.select("*", zipped.alias("from_zip"), pick(F.when(zipped, F.col("content"))).alias("picked"))
     return picked.select(
         "file_id", "from_zip", "picked.member",
