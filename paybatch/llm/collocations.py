@@ -10,7 +10,8 @@ unsorted.  As usual with quicksort, small partitions are finished directly.
 
 Equal suffixes are counted before the shuffle.  Suffixes led by one of the most
 frequent words are routed by their next word as well, and by a third one if
-that is frequent too; the parts' counts are then added up.
+that is frequent too; the parts' counts are then added up.  A pair of frequent
+words has a fixed number of parts, so a longer input does not give more of them.
 
 Defined results: A-Z are lowered; phrases do not cross the characters in
 ``PIECE_ENDS``; a null text is empty; a null language counts as one of its own,
@@ -39,6 +40,8 @@ CHUNK = 1 << 20
 FREQUENT = 1000
 #: Suffixes that one task sorts at a time, about.
 ROUTE_ROWS = 1_000_000
+#: Parts that the suffixes led by a pair of frequent words are spread over, at most.
+PAIR_PARTS = 16
 #: Partitions up to this size are sorted directly.
 SMALL = 4096
 #: Candidates that are ranked together before the overall ranking.
@@ -73,8 +76,8 @@ class _Suffixes:
         self.parts += [own, np.zeros(1, dtype=np.int64)]
         self.count += len(words)
 
-    def routed(self, routes: int, frequent: set[bytes]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
-        """Distinct suffixes of two words or more: route, words, word numbers in rows, counts."""
+    def routed(self, routes: int, frequent: set[bytes]) -> pd.DataFrame:
+        """Distinct suffixes of two words or more, a row per route: route, words, word numbers in rows, counts."""
         from xxhash import xxh64_intdigest
 
         own = np.concatenate([*self.parts, np.zeros(LONGEST, dtype=np.int64)])
@@ -90,13 +93,33 @@ class _Suffixes:
         split = often[rows[:, 0]]
         route = np.where(split, route * 31 + hashes[rows[:, 1]], route)
         split &= often[rows[:, 1]]
-        route = np.where(split, route * 31 + hashes[rows[:, 2]], route) % routes
+        route = np.where(split, route * 31 + hashes[rows[:, 2]] % PAIR_PARTS, route) % routes
         route = np.where(split, -1 - route.astype(np.int64), route.astype(np.int64))
         order = np.argsort(route, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(route[order])) + 1) if len(order) else []:
-            # numbered anew in each part, with 0 still for the end of a piece
-            local, used = pd.factorize(np.concatenate((np.zeros(1, dtype=np.int64), rows[part].ravel())))
-            yield int(route[part[0]]), b" ".join(words[used[1:]]), local[1:].reshape(-1, LONGEST), counts[part]
+        return _by_route(route[order], rows[order], counts[order], words)
+
+
+def _by_route(route: np.ndarray, rows: np.ndarray, counts: np.ndarray, words: np.ndarray) -> pd.DataFrame:
+    """Suffixes sorted by route, in one row per route, with the words numbered anew in each.
+
+    All routes are numbered at once: there may be many, with few suffixes each.
+    """
+    starts = np.flatnonzero(np.diff(route, prepend=route[:1] - 1))
+    ends = np.append(starts[1:], len(route))[:len(starts)]
+    part = np.repeat(np.arange(len(starts)), ends - starts)
+    used = rows > 0  # 0 is still the end of a piece
+    keys, places = np.unique((part[:, None] * len(words) + rows)[used], return_inverse=True)
+    first = np.searchsorted(keys, np.arange(len(starts) + 1) * len(words))
+    local = np.zeros(rows.shape, dtype="<i4")
+    local[used] = places - np.broadcast_to(first[part][:, None], rows.shape)[used] + 1
+    names = words[keys % len(words)].tolist()
+    numbers, totals = local.tobytes(), counts.astype("<i4").tobytes()
+    width = 4 * LONGEST
+    return pd.DataFrame({
+        "route": route[starts],
+        "words": [b" ".join(names[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())],
+        "rows": [numbers[width * a:width * b] for a, b in zip(starts.tolist(), ends.tolist())],
+        "counts": [totals[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist())]})
 
 
 def _distinct(rows: np.ndarray, numbers: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,18 +172,19 @@ def _finish(rows: np.ndarray, counts: np.ndarray, pointers: np.ndarray, depth: i
         yield pointers[starts[found]], at + 1, totals[found]
 
 
-def phrase_counts(docs: DataFrame, least: int, n_words: int, frequent: set[bytes]) -> DataFrame:
-    """Phrases of 2 to ``LONGEST`` words with at least ``least`` occurrences: lang, phrase, n_words, a."""
-    routes = n_words // ROUTE_ROWS + 1
+def phrase_counts(docs: DataFrame, least: int, routes: dict[str, int], frequent: set[bytes]) -> DataFrame:
+    """Phrases of 2 to ``LONGEST`` words with at least ``least`` occurrences: lang, phrase, n_words, a.
 
+    ``routes`` holds the number of routes of each language that needs several.
+    """
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = defaultdict(_Suffixes)
 
         def flush() -> Iterator[pd.DataFrame]:
             for lang, suffixes in held.items():
-                for number, words, rows, counts in suffixes.routed(routes, frequent):
-                    yield pd.DataFrame({"lang": [lang], "route": [number], "words": [words],
-                                        "rows": [rows.astype("<i4").tobytes()], "counts": [counts.astype("<i4").tobytes()]})
+                table = suffixes.routed(routes.get(lang, 1), frequent)
+                table.insert(0, "lang", lang)
+                yield table
             held.clear()
 
         for batch in batches:
@@ -211,7 +235,10 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, lang_col: st
     often = words.groupBy("word").agg(F.sum("f").alias("f")).filter(F.col("f") * FREQUENT >= n_words)
     frequent = {r.word.encode("utf-8", "surrogatepass") for r in often.collect()}  # FREQUENT words at most
 
-    phrases = materialize(phrase_counts(docs, least, n_words, frequent))
+    large = totals.filter(F.col("n") >= ROUTE_ROWS).collect()  # one language in ROUTE_ROWS words at most
+    routes = {r.lang: r.n // ROUTE_ROWS + 1 for r in large}
+
+    phrases = materialize(phrase_counts(docs, least, routes, frequent))
     scored = _scored(phrases, words.filter(F.col("f") >= least))
     kept = materialize(scored.join(_inside_longer(phrases), ["lang", "phrase"], "left_anti"))
     return _best(kept, top).join(F.broadcast(totals), "lang").select(

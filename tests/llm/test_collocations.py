@@ -76,3 +76,16 @@ def test_quicksort_finds_every_frequent_prefix():
     found = {tuple(rows[p, :length].tolist()): int(n) for pointers, length, totals in collocations.count_phrases(rows, counts, [10] * 3)
              for p, n in zip(pointers, totals)}
     assert found == {p: n for p, n in expected.items() if n >= 10}
+
+
+def test_a_pair_of_frequent_words_has_few_parts_however_many_routes_there_are():
+    suffixes = collocations._Suffixes()
+    suffixes.add([w for i in range(5000) for w in (b"hot", b"pair", b"w%d" % i)])
+    parts = suffixes.routed(2000, {b"hot", b"pair"})
+    split = parts[parts["route"] < 0]
+    assert 1 < len(split) <= collocations.PAIR_PARTS
+    assert sum(np.frombuffer(c, dtype="<i4").sum() for c in split["counts"]) == 5000
+
+
+def test_no_suffixes_give_no_routes():
+    assert len(collocations._Suffixes().routed(7, set())) == 0
