@@ -7,9 +7,16 @@ import datetime
 from pyspark.sql import functions as F
 
 from paybatch.functions.text import parse_date_rule
+from paybatch.plans import batch
+from paybatch.plans.inbound import Inbound
+from paybatch.sources import lots
 from paybatch.sources import text as T
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_ebcdic_details_are_counted_in_the_raw_bytes(spark):
     texts = ["2a\n 2b\r\x852c\nx2\n\n2", "22\t\n\x1c\xa02", "", "x", "\n2", " 2"]
     rows = spark.createDataFrame([(t, bytearray(t.encode("cp500"))) for t in texts], "text string, data binary")
@@ -25,3 +32,17 @@ def test_numbers_in_the_place_of_a_date_are_not_parsed(spark):
     day = datetime.date(2024, 2, 29)
     assert [tuple(r) for r in rows.select(date, rule).collect()] == [(day, None)] * 2 + [(None, "bad_date")] * 5 + [
         (None, "blank_date")] * 2
+
+
+def test_only_lots_without_names_for_both_roles_are_counted(spark):
+    listing = spark.createDataFrame([(1, 1, "mac.d"), (2, 1, "con.d"), (3, 2, "a.d"), (4, 2, "b.d"), (5, 3, "a.d")],
+                                    "file_id long, lot_id long, name string")
+    assert sorted(r.file_id for r in lots.files_without_role(listing).collect()) == [3, 4]
+
+
+def test_tables_of_several_branches_are_written_once(spark, small_dir):
+    inbound = Inbound(spark, small_dir)
+    assert "content" not in _plan(batch.two_file_pairs(inbound))
+    assert "content" in _plan(inbound.by_benefit)
+    inbound.store_by_benefit()
+    assert "content" not in _plan(inbound.by_benefit)
