@@ -45,11 +45,25 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long,
 PLACED_SCHEMA = f"{PIECE_SCHEMA}, sequence_id long, offset long, node long, open boolean"
 
 
+def shortened(ids: bytes) -> bytes:
+    """32-bit ids as 16-bit ones if all of them fit, else as they are."""
+    values = np.frombuffer(ids, dtype="<u4")
+    return values.astype("<u2").tobytes() if values.max(initial=0) < 1 << 16 else ids
+
+
+def lengthened(ids: pd.Series, length: pd.Series) -> pd.Series:
+    """The 32-bit ids of pieces of ``length`` ids that :func:`shortened` was applied to."""
+    return pd.Series([np.frombuffer(own, dtype="<u2").astype("<u4").tobytes() if len(own) == 2 * n else own
+                      for own, n in zip(ids, length)], dtype=object)
+
+
 def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CAPACITY,
-               id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True) -> DataFrame:
+               id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True,
+               short_ids: bool = False) -> DataFrame:
     """Every text's ids and ``end_id``, in pieces of ``capacity`` ids at most.
 
     ``ids`` holds little-endian unsigned 32-bit integers, or null without ``keep_ids``.
+    With ``short_ids`` they are as :func:`shortened` leaves them; ``ids_crc32`` stays that of the whole ones.
     """
     ship_package(docs.sparkSession)
     with open(vocabulary, encoding="utf-8") as file:
@@ -64,7 +78,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CA
                 ids = tokenizer.encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), width)):
                     own = ids[at:at + width]
-                    rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), own if keep_ids else None))
+                    kept = None if not keep_ids else shortened(own) if short_ids else own
+                    rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), kept))
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
             yield out.astype({"doc_id": "Int64"})
 
@@ -74,8 +89,13 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CA
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CAPACITY,
                    id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True) -> DataFrame:
-    """``pack_sequences(cut_pieces(...))``; ``ids`` is null, and does not travel, without ``keep_ids``."""
-    return pack_sequences(cut_pieces(docs, vocabulary, end_id, capacity, id_col, text_col, keep_ids), capacity)
+    """``pack_sequences(cut_pieces(...))``; ``ids`` is null, and does not travel, without ``keep_ids``.
+
+    Pieces are shuffled and written several times on their way, so they travel with short ids.
+    """
+    pieces = cut_pieces(docs, vocabulary, end_id, capacity, id_col, text_col, keep_ids, short_ids=True)
+    packed = pack_sequences(pieces, capacity)
+    return packed.withColumn("ids", F.pandas_udf(lengthened, "binary")("ids", "length")) if keep_ids else packed
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,9 +7,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from paybatch.llm.packing import best_fit, cut_pieces, pack_sequences
+from paybatch.llm.packing import best_fit, cut_pieces, lengthened, pack_documents, pack_sequences, shortened
 from paybatch.llm.word_tokens import default_vocabulary
 
 
@@ -56,6 +57,22 @@ def test_stored_order_costs_no_sequences(spark):
     assert packed.select("sequence_id").distinct().count() <= 1.02 * 6000
 
 
+def test_ids_travel_in_two_bytes_and_arrive_in_four(spark):
+    docs = spark.createDataFrame([(1, "some words to pack"), (2, None), (3, "a b c " * 3_000)], "doc_id long, text string")
+    short = cut_pieces(docs, default_vocabulary(), end_id=1, short_ids=True).collect()
+    assert all(len(r.ids) == 2 * r.length for r in short)
+    packed = pack_documents(docs, default_vocabulary(), end_id=1).collect()
+    assert len(packed) == len(short)
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in packed)
+
+
+def test_ids_beyond_two_bytes_stay_whole():
+    pieces = [np.array(ids, dtype="<u4").tobytes() for ids in ([1, 65_535], [1, 65_536], [70_000])]
+    short = [shortened(own) for own in pieces]
+    assert [len(own) for own in short] == [4, 8, 4]
+    assert lengthened(pd.Series(short), pd.Series([2, 2, 1])).tolist() == pieces
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert pack_sequences(cut_pieces(none, default_vocabulary(), end_id=1)).count() == 0
