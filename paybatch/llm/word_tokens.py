@@ -19,10 +19,13 @@ from paybatch.llm.memory import Memory
 #: Control characters that Python's split() takes for white space and tokenizers do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Words and pieces of words in each generation of what a Python worker remembers.
-MAX_WORDS, MAX_PIECES = 120_000, 80_000
+MAX_WORDS = 200_000
+#: Words of characters before this one (Latin letters with and without accents) are only lower-cased.
+BEYOND_LATIN = "\u0250"
 ID_BYTES = 4
 #: Byte-level vocabularies write a byte without a visible character as the next free one from U+0100 on.
-BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+INVISIBLE = [*range(33), *range(127, 161), 173]
+BYTE_SYMBOLS = [chr(256 + INVISIBLE.index(byte) if byte in INVISIBLE else byte) for byte in range(256)]
 
 
 def default_vocabulary() -> str:
@@ -43,7 +46,6 @@ class WordTokenizer:
         self._split = regex.compile(splitter["pattern"]["Regex"]).findall
         self._tokenize = self.tokenizer.model.tokenize
         self._packed = [i.to_bytes(ID_BYTES, "little") for i in range(self.vocabulary_size)]
-        self._pieces = Memory(self._encode_piece, MAX_PIECES)
         self._words = Memory(self._encode_word, MAX_WORDS)
 
     def encode(self, text: str | None) -> bytes:
@@ -53,15 +55,19 @@ class WordTokenizer:
         return b"".join(map(self._words.__getitem__, text.split()))
 
     def _encode_word(self, word: str) -> bytes:
-        # normalising comes down to lower-casing where there are no accents
-        plain = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
-        if plain.isalpha():  # then the splitter takes it whole
-            return self._pieces[plain]
-        return b"".join([self._pieces[piece] for piece in self._split(plain)])
+        simple = word.isascii() or max(word) < BEYOND_LATIN
+        plain = word.lower() if simple else self.tokenizer.normalizer.normalize_str(word)
+        pieces = [plain] if plain.isalpha() else self._split(plain)  # the splitter takes letters whole
+        if pieces == [word]:
+            return self._encode_piece(word)
+        # letters and ASCII signs by themselves are words that stay as they are, so both are remembered
+        # in one place; lower-casing can leave accents in an order that a second normalising would change
+        return b"".join([self._words[piece] if piece.isalpha() or piece.isascii() else self._encode_piece(piece)
+                         for piece in pieces])
 
     def _encode_piece(self, piece: str) -> bytes:
-        symbols = piece if piece.isascii() and piece.isprintable() else piece.encode(
-            "utf-8").decode("latin-1").translate(BYTE_SYMBOLS)
+        plain = piece.isascii() and piece.isprintable()
+        symbols = piece if plain else "".join([BYTE_SYMBOLS[byte] for byte in piece.encode("utf-8")])
         return b"".join([self._packed[token.id] for token in self._tokenize(symbols)])
 
 

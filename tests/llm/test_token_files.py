@@ -12,7 +12,8 @@ from paybatch.llm.token_files import pack_ids, read_document, read_token_files,
 from paybatch.llm.word_tokens import WordTokenizer, default_vocabulary
 
 TEXTS = [None, "", " \n", "Don't stop: I'LL wait, über 123½ é́!", "a\x1cb \x00c\x7f d", "ΟΔΥΣΣΕΥΣ İstanbul",
-         "<|endoftext|> as text<|startoftext|>", "x\x85y\xa0z　w", "long " * 30_000, "q" * 3_000, "word"]
+         "<|endoftext|> as text<|startoftext|>", "x\x85y\xa0z　w", "long " * 30_000, "q" * 3_000, "word",
+         "Straße, STRASSE straße ÉCOLE école! ⱥȺ ɐ", "İ\u05bf T̈ẗ ẗ"]
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,16 @@ def test_word_memory_equals_library(tokenizer):
         assert np.frombuffer(own.encode(text), dtype="<u4").tolist() == ids
 
 
+def test_latin_words_need_no_normaliser_and_one_memory(tokenizer):
+    with open(default_vocabulary(), encoding="utf-8") as file:
+        own = WordTokenizer(file.read())
+    own.tokenizer = None  # only its normaliser would be asked, which costs more than the word's tokens
+    text = "ÉCOLE! Straße"
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(b"".join(map(own._words.__getitem__, text.split())), dtype="<u4").tolist() == ids
+    assert {"ÉCOLE!", "école", "!", "straße"} <= own._words.keys()
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packed_ids_unpack_from_any_position(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 501, dtype=np.uint64).astype(np.uint32)
